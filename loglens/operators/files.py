@@ -11,6 +11,8 @@ from loglens.functions.layout import file_date, is_hidden
 def file_line_counts(rows: DataFrame) -> DataFrame:
     """Per shipped file (hidden ones included): date, hidden flag and counts.
 
+    ``host`` is the smallest host name among the file's rows.
+
     ``n_rows`` counts delivered rows, ``n_lines`` distinct line numbers and
     ``n_conflicts`` line numbers whose copies carry different text.  Two
     aggregations, the first per (file, line_no), the second per file, both
@@ -19,13 +21,13 @@ def file_line_counts(rows: DataFrame) -> DataFrame:
     aggregation buffers fixed-width and hash-based.
     """
     per_line = rows.groupBy("file_path", "line_no").agg(
-        F.first("host").alias("host"),
+        F.min("host").alias("host"),
         F.count(F.lit(1)).alias("_rows"),
         F.min(F.xxhash64("line")).alias("_lo64"), F.max(F.xxhash64("line")).alias("_hi64"),
         F.min(F.hash("line")).alias("_lo32"), F.max(F.hash("line")).alias("_hi32"),
     ).withColumn("_differs", (F.col("_lo64") != F.col("_hi64")) | (F.col("_lo32") != F.col("_hi32")))
     per_file = per_line.groupBy("file_path").agg(
-        F.first("host").alias("host"),
+        F.min("host").alias("host"),
         F.sum("_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
         F.max("line_no").alias("max_line_no"),

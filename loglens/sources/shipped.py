@@ -40,8 +40,12 @@ def visible(rows: DataFrame) -> DataFrame:
 
 
 def copy_order() -> list[Column]:
-    """Order in which copies of a line compete: earliest ship, then smallest text."""
-    return [F.col("shipped_at").asc(), F.col("line").asc()]
+    """Order in which copies of a line compete: earliest ship, then smallest text.
+
+    Copies equal in both (repeated rows) are ordered by host, so the winner
+    never depends on the order rows arrive in.
+    """
+    return [F.col("shipped_at").asc(), F.col("line").asc(), F.col("host").asc()]
 
 
 def first_copies(rows: DataFrame, key: tuple[str, ...] = LINE_KEY) -> DataFrame:
