@@ -60,15 +60,20 @@ def parse_fields(line: Column) -> dict[str, Column]:
     head_ok = line.rlike(TIME_PREFIX) & (close > 0)
     is_parsed = F.coalesce(head_ok & rest.rlike(TAIL), F.lit(False))
 
+    # Level and logger hold no spaces, so rewriting the tail as
+    # "LEVEL LOGGER MESSAGE" and splitting on the first two spaces yields
+    # all three fields from one more pass of the regex.
+    parts = F.split(F.regexp_replace(rest, TAIL, "$1 $2 $3"), " ", 3)
+
     def when_parsed(value: Column) -> Column:
         return F.when(is_parsed, value)
 
     return {
         "time": when_parsed(line.substr(1, 12)),
         "thread": when_parsed(line.substr(F.lit(15), close - 15)),
-        "level": when_parsed(F.regexp_extract(rest, TAIL, 1)),
-        "logger": when_parsed(F.nullif(F.regexp_extract(rest, TAIL, 2), F.lit(""))),
-        "message": when_parsed(F.regexp_extract(rest, TAIL, 3)),
+        "level": when_parsed(parts[0]),
+        "logger": when_parsed(F.nullif(parts[1], F.lit(""))),
+        "message": when_parsed(parts[2]),
         "is_parsed": is_parsed,
     }
 
@@ -84,7 +89,12 @@ def file_date(file_path: Column) -> Column:
 
 def is_hidden(file_path: Column) -> Column:
     """True when a path segment starts with '_' or '.', names readers skip."""
-    return file_path.rlike(r"(^|/)[_.]")
+    return (
+        file_path.startswith("_")
+        | file_path.startswith(".")
+        | (F.instr(file_path, "/_") > 0)
+        | (F.instr(file_path, "/.") > 0)
+    )
 
 
 def render_line(time: Column, thread: Column, level: Column, logger: Column, message: Column) -> Column:

@@ -49,9 +49,15 @@ def copy_order() -> list[Column]:
 
 
 def first_copies(rows: DataFrame, key: tuple[str, ...] = LINE_KEY) -> DataFrame:
-    """Keep the winning copy of each key."""
+    """Keep the winning copy of each key: the one with no earlier copy.
+
+    Copies are rare (about one row in a hundred), so the rows are shuffled
+    and sorted once by key; no per-task pre-limit (which would sort every
+    row before the shuffle to drop one in a hundred) is planned.
+    """
     w = Window.partitionBy(*key).orderBy(*copy_order())
-    return rows.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    earlier = F.lag(F.lit(True)).over(w)
+    return rows.withColumn("_earlier", earlier).where(F.col("_earlier").isNull()).drop("_earlier")
 
 
 def resolved_lines(rows: DataFrame) -> DataFrame:
