@@ -35,7 +35,13 @@ DEFAULT_FREQUENCY = 0.05
 FIRST_CHAR = 33
 N_CHARS = 94
 
-# Thread and logger names written on every generated record.
+# Characters drawn from one 62-bit hash: seven base-94 digits, whose
+# distribution is uniform to about 1e-5; and the number of such draws that
+# is still written out as plain expressions instead of a loop.
+CHARS_PER_DRAW = 7
+INLINE_BLOCKS = 12
+
+# Logger name written on every generated record.
 GENERATED_LOGGER = "gen.LogSimulator$"
 
 # Upper bound on configurations turned into per-configuration expressions.
@@ -209,14 +215,29 @@ def weighted_level(cfg: Config, u: Column) -> Column:
     return F.lit("INFO") if expr is None else expr.otherwise(F.lit("INFO"))
 
 
+def char_block(seed: Column, row_id: Column, block: Column) -> Column:
+    """CHARS_PER_DRAW printable characters from one 62-bit draw, as base-94 digits."""
+    h = small_draw(seed, "chr", row_id, block)
+    return F.concat(*[
+        F.chr(F.lit(FIRST_CHAR) + F.pmod((h / F.lit(N_CHARS ** k)).cast("bigint"), F.lit(N_CHARS)))
+        for k in range(CHARS_PER_DRAW)
+    ])
+
+
 def random_text(seed: Column, row_id: Column, min_len: int, max_len: int) -> Column:
-    """Text of printable characters (codes 33-126) with length in [min_len, max_len]."""
+    """Text of printable characters (codes 33-126) with length in [min_len, max_len].
+
+    Short texts are built from a fixed number of draws as plain expressions
+    (code-generated); long ones loop over blocks with ``transform``.
+    """
     length = F.lit(min_len) + (uniform(seed, "len", row_id) * F.lit(max_len - min_len + 1)).cast("int")
-    chars = F.transform(
-        F.sequence(F.lit(0), length - 1),
-        lambda i: F.chr(F.lit(FIRST_CHAR) + F.pmod(small_draw(seed, "chr", row_id, i), F.lit(N_CHARS))),
-    )
-    return F.array_join(chars, "")
+    n_blocks = -(-max_len // CHARS_PER_DRAW)
+    if n_blocks <= INLINE_BLOCKS:
+        text = F.concat(*[char_block(seed, row_id, F.lit(b)) for b in range(n_blocks)])
+    else:
+        blocks = F.sequence(F.lit(0), ((length + CHARS_PER_DRAW - 1) / CHARS_PER_DRAW).cast("int") - 1)
+        text = F.array_join(F.transform(blocks, lambda b: char_block(seed, row_id, b)), "")
+    return F.substring(text, 1, length)
 
 
 def pattern_instance(seed: Column, row_id: Column, shape: PatternShape) -> Column:

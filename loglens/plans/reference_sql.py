@@ -201,7 +201,7 @@ SELECT level, count(*) AS n, count(*) FILTER (WHERE regexp_matches(message, '{PL
        count(*) FILTER (WHERE regexp_matches(message, '{PLANTED}')) / count(*) AS share
 FROM logs GROUP BY level""")
 
-MALFORMED_LINES_SQL = with_logs("""
+MALFORMED_LINES_SQL = with_logs(r"""
 SELECT file_path, line_no, line,
        CASE WHEN regexp_matches(line, '^\s*$') THEN 'blank'
             WHEN NOT regexp_matches(substr(line, 1, 12), '^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$') THEN 'bad_time'
