@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import at_clock
 from loglens.functions.layout import is_blank
 from loglens.operators.aggregates import ERROR
+from loglens.session import materialize
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -63,7 +64,9 @@ def error_burst_sessions(logs: DataFrame, gap_seconds: int = 5, min_lines: int =
     at or before it, a running maximum; equal instants share a burst.
     Bursts with at least ``min_lines`` lines are returned.
     """
-    errors = (
+    # ERROR lines are a small share of all lines; writing them once keeps
+    # the two running-value passes from recomputing the scan and parse.
+    errors = materialize(
         logs.where((F.col("level") == ERROR) & F.col("log_date").isNotNull())
         .select("host", at_clock(F.col("log_date"), F.col("time")).alias("ts"),
                 instant_micros(F.col("log_date"), F.col("time")).alias("us"))
@@ -88,10 +91,10 @@ def resolve_line_timestamps(logs: DataFrame, slice_lines: int = 100_000) -> Data
     time more than 12 hours later was written just after midnight into the
     previous day's file, so it gets the next day.
     """
-    dated = logs.where(F.col("log_date").isNotNull()).select(
+    dated = materialize(logs.where(F.col("log_date").isNotNull()).select(
         "file_path", "line_no", "log_date", "time",
         (instant_micros(F.lit("1970-01-01").cast("date"), F.col("time")) / 1000).cast("bigint").alias("_ms"),
-    )
+    ))
     with_prev = preceding_max(dated, ["file_path"], "line_no", "_ms", "_prev_ms", slice_lines)
     rolled = F.col("_prev_ms") - F.col("_ms") > 12 * 3_600_000
     day = F.when(rolled, F.date_add(F.col("log_date"), 1)).otherwise(F.col("log_date"))
@@ -106,10 +109,10 @@ def stack_trace_attachment(status: DataFrame, slice_lines: int = 100_000) -> Dat
     to the parsed line with the largest smaller line_no in its file; those
     before a file's first parsed line are dropped.
     """
-    rows = status.where(F.col("is_parsed") | ~is_blank(F.col("line"))).select(
-        "file_path", "line_no", "line", "level", "is_parsed",
+    rows = materialize(status.where(F.col("is_parsed") | ~is_blank(F.col("line"))).select(
+        "file_path", "line_no", F.when(~F.col("is_parsed"), F.col("line")).alias("line"), "level", "is_parsed",
         F.when(F.col("is_parsed"), F.col("line_no")).alias("_parsed_no"),
-    )
+    ))
     anchored = preceding_max(rows, ["file_path"], "line_no", "_parsed_no", "_anchor", slice_lines, inclusive=True)
     continuation = anchored.where(~F.col("is_parsed") & F.col("_anchor").isNotNull())
     traces = continuation.groupBy("file_path", F.col("_anchor").alias("line_no")).agg(

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this package: adaptive execution (partition
 # coalescing, skew splitting for joins and partitioned writes), UTC session
@@ -64,3 +64,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder for job output under the shared folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/loglens-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise recompute the same input (scan, copy
+    resolution, parsing) in several branches.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import minute_label
 from loglens.operators import aggregates, patterns
 from loglens.plans import ingest
-from loglens.plans.report_files import materialize
-from loglens.session import work_path
+from loglens.session import materialize, work_path
 from loglens.sources.tables import path_exists, read_table
 
 
