@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import packing, token_counts
+from loglens.llm import language, packing, token_counts, toxicity
 from loglens.llm.resources import tokenizer_path
 from loglens.sources.tables import read_table
 
 #: Lower-casing vocabulary with word ends, used to count and pack tokens.
 WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+#: Vocabulary whose pieces language identification weighs.
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
+
+def fold(column: str, folds: int) -> Column:
+    """A stable fold of each row, from the checksum of its id written as text."""
+    return F.crc32(F.col(column).cast("string")) % folds
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,3 +31,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in training sequences of 4096 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_path(WORD_VOCABULARY))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; one fold of three is held out of training."""
+    docs, vocabulary = read_table(spark, folder, "documents"), tokenizer_path(PIECE_VOCABULARY)
+    held_out = fold("doc_id", 3) == 1
+    model = language.train(docs.where(~held_out), vocabulary)
+    return language.identify(docs, model, vocabulary).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; one fold of four is held out of training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = fold("doc_id", 4) == 2
+    model = toxicity.train(docs, labels.where(~held_out))
+    scores = toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score")
+    return scores.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))
