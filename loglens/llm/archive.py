@@ -84,6 +84,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     measured = F.sha2("payload", 256)
     checked = F.when(measured == F.col("digest"), measured).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), F.col("digest"))))
     payloads = payloads.select("digest", "payload", checked.alias("payload_digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    # A page whose whole row was repeated stored its payload as often.
+    payloads = payloads.dropDuplicates(["digest"])
     text = F.col("header").cast("string")
 
     def field(name: str) -> Column:

@@ -9,14 +9,14 @@ text's n-grams more than once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import ragged
@@ -88,7 +88,7 @@ def train(
     def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
-            for part in ragged.slices(batch["text"].tolist()):
+            for part in ragged.slices(batch["text"].tolist(), 400_000):
                 text, bucket = features(batch["text"].iloc[part].tolist())
                 label = batch["label"].to_numpy()[part][text]
                 for k in (0, 1):
@@ -126,14 +126,12 @@ def train(
     return ToxicityModel(weights, float(fitted.intercept))
 
 
-def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: its id and ``score``, the probability from 0 to 1 that the text is toxic.
+def score_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
+    """A column function: the probability from 0 to 1 that a whole text is toxic.
 
-    Whole texts are scored.  Null and empty texts hold no n-gram and get the
-    score of the intercept alone.  Repeated rows give repeated results, other
-    columns are left out, and an empty table gives an empty result.
+    Null and empty texts hold no n-gram and get the score of the intercept alone.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def toxicity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -147,4 +145,13 @@ def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text
                 total[part] += np.bincount(text, weights=weights[bucket], minlength=part.stop - part.start)
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
-    return docs.select(F.col(id_column), toxicity(F.col(text_column)).alias("score"))
+    return toxicity
+
+
+def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: its id and ``score`` (see ``score_column``).
+
+    Repeated rows give repeated results, other columns are left out, and an
+    empty table gives an empty result.
+    """
+    return docs.select(F.col(id_column), score_column(docs.sparkSession, model)(F.col(text_column)).alias("score"))
