@@ -83,13 +83,13 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
             texts = ragged.as_text(batch["text"])
             for part in ragged.slices(texts):
                 sets = shingle_sets(texts[part], words)
-                out = pd.DataFrame({"id": batch["id"].iloc[part].to_numpy(), "n_shingles": [len(s) for s in sets], "content": None, "keys": None})
-                full = np.flatnonzero(out["n_shingles"])
-                if len(full):
-                    sums = [(int(s.sum()) << 64 | int(ragged.scramble(s).sum())).to_bytes(16, "big") for s in (sets[i] for i in full)]
-                    out["content"] = pd.Series(sums, index=full)
-                    out["keys"] = pd.Series(list(signatures([sets[i] for i in full])), index=full)
-                yield out
+                content, keys = np.full((2, len(sets)), None, object)
+                full = [i for i, s in enumerate(sets) if len(s)]
+                for i, key in zip(full, signatures([sets[i] for i in full]) if full else ()):
+                    content[i] = (int(sets[i].sum()) << 64 | int(ragged.scramble(sets[i]).sum())).to_bytes(16, "big")
+                    keys[i] = key
+                sizes = [len(s) for s in sets]
+                yield pd.DataFrame({"id": batch["id"].iloc[part].to_numpy(), "n_shingles": sizes, "content": content, "keys": keys})
 
     return docs.mapInPandas(sketches, "id long, n_shingles long, content binary, keys array<long>")
 
@@ -152,7 +152,7 @@ def find_links(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             pairs = one.join(two, "key").where("a < b and component_a <> component_b")
         else:
             # Another text of each list stands in the middle each time.
-            order = F.struct(F.xxhash64(F.lit(turn), "id") if turn else F.col("id"), "id", "component")
+            order = F.struct((F.xxhash64(F.lit(turn), "id") if turn else F.col("id")).alias("order"), "id", "component")
             middle = open_rows.groupBy("key").agg(F.min(order).alias("m")).select("key", F.col("m.id").alias("m"), F.col("m.component").alias("c"))
             pairs = open_rows.join(middle, "key").where("component <> c").select(F.least("id", "m").alias("a"), F.greatest("id", "m").alias("b"))
         found = verified(pairs.select("a", "b").distinct(), sets, percent).checkpoint()
