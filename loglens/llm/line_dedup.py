@@ -30,19 +30,18 @@ def _piece(line: Column, target: Column, index: int, start: Column, size: Column
     return F.xxhash64(F.lit(index), target, line.substr(start + 1, size))
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, length: Column, edits: int) -> Column:
     """Index entries of a line: its own segments, each with the line's length and the segment's number."""
-    length = F.length(line)
     return F.array(*[_piece(line, length, i, *_segment(length, i, edits)) for i in range(edits + 1)])
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(line: Column, length: Column, edits: int) -> Column:
     """Look-ups of a line among lines of its length and up to ``edits`` characters shorter.
 
     Before a segment that stands unchanged there are as few edits as its number
     and after it as few as segments follow it, which leaves a few offsets.
     """
-    length, keys = F.length(line), []
+    keys = []
     for shorter in range(edits + 1):
         target = length - shorter
         for i in range(edits + 1):
@@ -54,21 +53,21 @@ def probe_keys(line: Column, edits: int) -> Column:
     return F.array_compact(F.array(*keys))
 
 
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of distinct lines within ``edits`` edits: columns ``line`` and ``other``, each pair once.
+def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """Column ``key`` of the lines that are within ``edits`` edits of an earlier one.
 
-    ``lines`` has the columns ``line`` (distinct texts) and ``key`` (a number
-    for each text), checkpointed.
+    ``lines`` has distinct texts: ``key`` (a number for each text), ``line``,
+    ``length`` and ``place``, which orders them.
     """
-    index = lines.select("key", F.explode(segment_keys(F.col("line"), edits)).alias("piece"))
-    probes = lines.select(F.col("key").alias("other_key"), F.explode(probe_keys(F.col("line"), edits)).alias("piece"))
+    line, length = F.col("line"), F.col("length")
+    index = lines.select("key", F.explode(segment_keys(line, length, edits)).alias("piece"))
+    probes = lines.select(F.col("key").alias("other_key"), F.explode(probe_keys(line, length, edits)).alias("piece"))
     meet = index.join(probes, "piece").where("key <> other_key").select("key", "other_key").distinct().checkpoint()
     ids = meet.select("key").union(meet.select("other_key")).distinct().checkpoint()
-    texts = join_narrow(lines.select("key", "line"), ids, "key", "left_semi").checkpoint()
-    other = texts.select(F.col("key").alias("other_key"), F.col("line").alias("other"))
-    pairs = meet.join(texts, "key").join(other, "other_key")
-    near = F.levenshtein("line", "other", edits) >= 0
-    return pairs.where(near).select(F.least("key", "other_key").alias("key"), F.greatest("key", "other_key").alias("other_key")).distinct()
+    texts = join_narrow(lines.select("key", "line", "place"), ids, "key", "left_semi").checkpoint()
+    other = texts.select(F.col("key").alias("other_key"), F.col("line").alias("other"), F.col("place").alias("other_place"))
+    near = meet.join(texts, "key").join(other, "other_key").where(F.levenshtein("line", "other", edits) >= 0)
+    return near.select(F.when(F.col("place") > F.col("other_place"), F.col("key")).otherwise(F.col("other_key")).alias("key")).distinct()
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -77,26 +76,23 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40,
     A line is repeated if the same text, or one within ``edits`` edits, stands
     earlier: in a document with a smaller id or higher up in the same one.
     Lines of fewer than ``least_characters`` characters are never repeated.
+    Equal lines are recognised by a 64-bit hash.
+
+    Texts are read again rather than shuffled: only hashes, places and segments
+    travel.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, LINE_BREAK)).alias("number", "line"))
-    rows = rows.where((F.length("line") >= least_characters) & F.col("id").isNotNull())
+    rows = rows.withColumn("length", F.length("line")).where((F.col("length") >= least_characters) & F.col("id").isNotNull())
     # One number orders all lines, so the tasks can find the first place of each text before anything is shuffled.
     place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number")
-    rows = rows.withColumn("place", place.cast("decimal(38,0)"))
-    distinct = rows.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    distinct = distinct.withColumn("key", F.xxhash64("line")).checkpoint()
-    pairs = near_lines(distinct.select("key", "line"), edits).checkpoint()
-
-    narrow = distinct.select("key", "first", "n")
-    sides = pairs.union(pairs.select("other_key", "key"))
-    known = join_narrow(narrow, sides.select("key").distinct().checkpoint(), "key", "left_semi").select("key", "first")
-    earliest = sides.join(known.select(F.col("key").alias("other_key"), F.col("first").alias("other_first")), "other_key")
-    earliest = earliest.groupBy("key").agg(F.min("other_first").alias("other_first"))
-    # Where a line may stay: at its first place, unless a near copy stands before that.
-    flagged = narrow.join(earliest, "key", "left").where("n > 1 or other_first < first")
-    flagged = flagged.select("key", F.when(F.coalesce(F.col("other_first") < F.col("first"), F.lit(False)), None).otherwise(F.col("first")).alias("stays"))
-    found = rows.select("id", "number", "place", F.xxhash64("line").alias("key")).join(flagged.checkpoint(), "key")
-    found = found.where("stays is null or place > stays")
+    rows = rows.withColumns({"place": place.cast("decimal(38,0)"), "key": F.xxhash64("line")})
+    repeated = rows.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+    firsts = join_narrow(rows, repeated, "key", "left").where("first is null or place = first")
+    near = later_near_lines(firsts.select("key", "line", "length", "place"), edits).withColumn("near", F.lit(True)).checkpoint()
+
+    # An equal line may stay at its first place; a text near an earlier one goes everywhere.
+    flagged = repeated.join(near, "key", "full").select("key", F.when(F.col("near").isNull(), F.col("first")).alias("stays")).checkpoint()
+    found = join_narrow(rows.select("id", "number", "place", "key"), flagged, "key", "inner").where("stays is null or place > stays")
     return found.groupBy("id").agg(F.sort_array(F.collect_set("number")).alias("lines"))
 
 
