@@ -9,7 +9,8 @@ all partners; what many texts share thus draws few of them together.
 
 Within a posting list texts are compared with one of them, not all with all.
 Only texts that are still in different components afterwards are compared
-further, until no open pair is left.
+further, until no open pair is left: pair by pair in short lists and tile by
+tile in long ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm import ragged
+from loglens.llm.embeddings import forest
 from loglens.llm.graph import connected_components
 from loglens.llm.joins import join_narrow
 
@@ -31,6 +33,10 @@ MATCHES = 5
 #: Rounds against single texts go on while more open pairs than this are left for each posting.
 OPEN_PAIRS = 4
 STAR_ROUNDS = 6
+#: What is open in longer lists is compared in tiles of so many texts, by matrices of so many shingles at a time.
+LONG_LIST = 64
+TILE = 512
+MATRIX_COLUMNS = 4096
 
 
 @lru_cache(maxsize=1)
@@ -116,6 +122,43 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(agree).select("a", "b", "left", "right").mapInPandas(similar, "a long, b long")
 
 
+def tile_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar texts within long posting lists, without listing their pairs.
+
+    ``rows`` has ``key``, ``id`` and ``n``, the length of the list.  Each list is
+    dealt into tiles, and a task compares two tiles by one product of
+    text-by-shingle matrices; of the links it finds it returns a forest.
+    """
+    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    dealt = rows.select("key", "id", tiles.alias("tiles"), F.pmod(F.xxhash64("id"), tiles).cast("int").alias("tile"))
+    # A tile meets each tile of its list once: as (smaller, larger) number.
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
+    copies = dealt.select("key", "id", "tile", other)
+    copies = copies.select("key", "id", F.least("tile", "other").alias("one"), F.greatest("tile", "other").alias("two"))
+    held = copies.join(sets.select("id", "shingles"), "id")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["id"].to_numpy()
+        own = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
+        sizes = np.array([len(s) for s in own])
+        values, column, count = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(own)), sizes)
+        shared = count[column] > 1
+        place = np.cumsum(count > 1) - 1
+        common = np.zeros((len(own), len(own)), np.float32)
+        for begin in range(0, int((count > 1).sum()), MATRIX_COLUMNS):
+            inside = shared & (place[column] >= begin) & (place[column] < begin + MATRIX_COLUMNS)
+            block = np.zeros((len(own), MATRIX_COLUMNS), np.float32)
+            block[row[inside], place[column[inside]] - begin] = 1
+            common += block @ block.T
+        common = common.astype(np.int64)
+        left, right = np.nonzero(np.triu(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common), 1))
+        a, b = forest(ids[left], ids[right])
+        return pd.DataFrame({"a": a, "b": b})
+
+    return held.groupBy("key", "one", "two").applyInPandas(compare, "a long, b long")
+
+
 def find_links(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar texts among rows with different shingle sets.
 
@@ -147,15 +190,19 @@ def find_links(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
         last = size[0] <= OPEN_PAIRS * size[1] or turn == STAR_ROUNDS or (left is not None and size[0] > 0.7 * left)
         left = size[0]
         if last:
-            one = open_rows.select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
-            two = open_rows.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
+            short = open_rows.join(lists.where(F.col("n") <= LONG_LIST).select("key"), "key", "left_semi")
+            one = short.select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
+            two = short.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
             pairs = one.join(two, "key").where("a < b and component_a <> component_b")
         else:
             # Another text of each list stands in the middle each time.
             order = F.struct((F.xxhash64(F.lit(turn), "id") if turn else F.col("id")).alias("order"), "id", "component")
             middle = open_rows.groupBy("key").agg(F.min(order).alias("m")).select("key", F.col("m.id").alias("m"), F.col("m.component").alias("c"))
             pairs = open_rows.join(middle, "key").where("component <> c").select(F.least("id", "m").alias("a"), F.greatest("id", "m").alias("b"))
-        found = verified(pairs.select("a", "b").distinct(), sets, percent).checkpoint()
+        found = verified(pairs.select("a", "b").distinct(), sets, percent)
+        if last:
+            found = found.union(tile_links(open_rows.join(lists.where(F.col("n") > LONG_LIST).select("key", "n"), "key"), sets, percent))
+        found = found.checkpoint()
         links = found if links is None else links.union(found)
         if last:
             break

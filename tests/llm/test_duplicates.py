@@ -58,9 +58,11 @@ def similar_texts():
     return texts
 
 
-@pytest.mark.parametrize("open_pairs", [near_duplicates.OPEN_PAIRS, 0])
-def test_near_texts_equal_brute_force(table, monkeypatch, open_pairs):
+@pytest.mark.parametrize("open_pairs, long_list, tile", [(near_duplicates.OPEN_PAIRS, near_duplicates.LONG_LIST, near_duplicates.TILE), (0, 64, 512), (10**6, 2, 3)])
+def test_near_texts_equal_brute_force(table, monkeypatch, open_pairs, long_list, tile):
     monkeypatch.setattr(near_duplicates, "OPEN_PAIRS", open_pairs)
+    monkeypatch.setattr(near_duplicates, "LONG_LIST", long_list)
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
     rows = [(i * 7 % 1009, t) for i, t in enumerate(similar_texts())]
     sets = {i: shingles(t, 4) for i, t in rows}
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
