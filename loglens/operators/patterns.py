@@ -10,17 +10,14 @@ compiles every pattern once and tests it against its own lines.
 from __future__ import annotations
 
 import logging
-import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Upper bound on the number of patterns one search evaluates per line.
-MAX_PATTERNS = 10_000
-
 
 @dataclass(frozen=True)
 class PatternSet:
@@ -30,13 +27,17 @@ class PatternSet:
     skipped: list[tuple[int, str, str]]
 
 
-def check_pattern(pattern: str | None) -> str | None:
-    """Reason a pattern cannot be used, or None if it can."""
+def check_pattern(spark: SparkSession, pattern: str | None) -> str | None:
+    """Reason a pattern cannot be used, or None if it can.
+
+    The pattern is compiled by the same regular expressions that search the
+    messages.
+    """
     if pattern is None or pattern == "":
         return "empty"
     try:
-        re.compile(pattern)
-    except re.error as exc:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException as exc:
         return f"invalid: {exc}"
     return None
 
@@ -47,12 +48,10 @@ def load_patterns(patterns: DataFrame) -> PatternSet:
     Invalid and empty patterns are skipped and logged rather than failing
     the search.  Two ids with the same text both stay.
     """
-    enabled = patterns.where(F.col("enabled")).select("pattern_id", "pattern").limit(MAX_PATTERNS + 1).collect()
-    if len(enabled) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} enabled patterns; split the search")
+    enabled = patterns.where(F.col("enabled")).select("pattern_id", "pattern").collect()
     valid, skipped = [], []
     for row in sorted(enabled, key=lambda r: r["pattern_id"]):
-        reason = check_pattern(row["pattern"])
+        reason = check_pattern(patterns.sparkSession, row["pattern"])
         if reason is None:
             valid.append((row["pattern_id"], row["pattern"]))
         else:

@@ -1,43 +1,37 @@
 """Approximate answers in one pass: distinct counts, quantiles, heavy hitters.
 
-These use Spark's mergeable sketches (HyperLogLog++ for distinct counts,
-Greenwald-Khanna for quantiles, the Karp-Shenker-Papadimitriou frequent
-items counter), whose partial state is combined across tasks, so no group
-is ever collected whole.
+These use Spark's mergeable sketches (theta sketches for distinct counts,
+Greenwald-Khanna for quantiles, frequent-items sketches for heavy hitters),
+whose partial state is combined across tasks, so no group is ever collected
+whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Base-2 logarithm of the values a distinct-count sketch keeps: below that
+# many distinct values it counts exactly, above with an error of about 0.5%.
+DISTINCT_BITS = 15
 
-def distinct_estimate(df: DataFrame, group: list[str], value: str, out: str,
-                      rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct ``value`` count per group, exact for small groups.
 
-    A HyperLogLog++ pass estimates every group.  Groups estimated under
-    ``exact_below`` are then counted exactly: only their rows are kept (a
-    semi-join with the small set of such groups) and their distinct values
-    are grouped.  Large groups keep the estimate (relative error ``rsd``).
-    """
-    est = df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*group)
-    exact = (df.join(small, group, "left_semi")
-             .groupBy(*group, value).agg(F.lit(1).alias("_one"))
-             .groupBy(*group).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in group], "left")
-    return joined.select(*[est[g] for g in group], F.coalesce("_exact", "_est").cast("bigint").alias(out))
+def distinct_estimate(df: DataFrame, group: list[str], value: str, out: str, bits: int = DISTINCT_BITS) -> DataFrame:
+    """Estimated distinct ``value`` count per group, exact for small groups."""
+    # A sketch takes the empty text for no value, so each text gets a mark in front.
+    marked = F.concat(F.lit("="), F.col(value))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(marked, bits))
+    return df.groupBy(*group).agg(estimate.cast("bigint").alias(out))
 
 
 def distinct_threads_per_host_day(logs: DataFrame) -> DataFrame:
     """Estimated distinct threads per (host, log_date)."""
-    return distinct_estimate(logs, ["host", "log_date"], "thread", "n_threads", rsd=0.02)
+    return distinct_estimate(logs, ["host", "log_date"], "thread", "n_threads")
 
 
 def distinct_messages_per_level(logs: DataFrame) -> DataFrame:
     """Estimated distinct message texts per level."""
-    return distinct_estimate(logs, ["level"], "message", "n_distinct", rsd=0.01)
+    return distinct_estimate(logs, ["level"], "message", "n_distinct")
 
 
 def message_length_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -51,21 +45,15 @@ def message_length_quantiles(logs: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def frequent_messages(logs: DataFrame, support: float = 0.001) -> DataFrame:
-    """Messages making up at least ``support`` of all lines, with their counts.
+    """Messages making up about ``support`` of all lines or more, with estimated counts.
 
-    A frequent-items pass (bounded counters per task, merged) finds every
-    message at or above ``support`` plus some false positives.  A second
-    pass counts only those candidates (a broadcast of at most
-    ``1 / support`` texts) together with the total, and keeps candidates
-    whose count reaches ``support`` of the total.
+    One aggregate tracks the most frequent messages and counts all lines.  The
+    sketch tracks ``100 / support`` messages, so an estimate is off by far less
+    than half of ``support``; messages estimated at three quarters of it or more
+    are returned, which keeps all at ``support`` and none below half of it.
     """
-    messages = logs.select("message")
-    found = messages.stat.freqItems(["message"], support).collect()[0][0]
-    spark = logs.sparkSession
-    candidates = spark.createDataFrame([(m,) for m in found], "candidate string")
-    tagged = messages.join(F.broadcast(candidates), messages["message"].eqNullSafe(candidates["candidate"]), "left")
-    counts = tagged.groupBy("candidate").agg(F.count(F.lit(1)).alias("n"))
-    # At most 1 / support + 1 rows, so one window over all of them is small.
-    ranked = counts.withColumn("_total", F.sum("n").over(Window.partitionBy()))
-    return (ranked.where(F.col("candidate").isNotNull() & (F.col("n") >= F.col("_total") * support))
-            .select(F.col("candidate").alias("message"), F.col("n").alias("n_est")))
+    most = int(1 / support * 4 / 3) + 1
+    top = F.expr(f"approx_top_k(message, {most}, {min(1_000_000, int(100 / support))})")
+    one = logs.agg(top.alias("_top"), F.count(F.lit(1)).alias("_n"))
+    items = one.select("_n", F.explode("_top").alias("_item")).select("_n", "_item.item", "_item.count")
+    return items.where(F.col("count") >= 0.75 * support * F.col("_n")).select(F.col("item").alias("message"), F.col("count").alias("n_est"))

@@ -4,24 +4,25 @@ A generator configuration (``synth_configs``) sets message length bounds,
 the number of records or a duration, the gap between records, a pattern to
 plant in a share of messages and a random seed; ``level_ranges`` gives each
 level a probability range.  Every random draw is a hash of ``(seed,
-purpose, id[, position])``, never a stateful generator, so a row's content
-depends only on its id: the output is the same for any partitioning or
-cluster layout, and every task generates its own slice of ``spark.range``.
+purpose, id, position)``, never a stateful generator, so a record depends only
+on its id: the output is the same for any partitioning or cluster layout.
+Configurations stay a table; its rows are cut into ranges of ids, from which
+tasks make records in batches.
 """
 
 from __future__ import annotations
 
-import logging
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import clock_of
 
-log = logging.getLogger(__name__)
-
 # Fallbacks for settings a configuration leaves null, and the smallest
 # allowed message length.
 DEFAULT_MIN_STRING = 10
@@ -35,28 +36,14 @@ DEFAULT_FREQUENCY = 0.05
 FIRST_CHAR = 33
 N_CHARS = 94
 
-# Characters drawn from one 62-bit hash: seven base-94 digits, whose
-# distribution is uniform to about 1e-5; and the number of such draws that
-# is still written out as plain expressions instead of a loop.
-CHARS_PER_DRAW = 7
-INLINE_BLOCKS = 12
-
 # Logger name written on every generated record.
-GENERATED_LOGGER = "gen.LogSimulator$"
-
-# Upper bound on configurations turned into per-configuration expressions.
-MAX_CONFIGS = 1_000
-
-
-def uniform(seed: Column, purpose: str, *parts: Column) -> Column:
-    """Uniform draw in [0, 1) from the first 8 hex digits of an md5 hash."""
-    key = F.concat_ws(":", seed.cast("string"), F.lit(purpose), *[p.cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("double") / 4294967296.0
+GENERATED_LOGGER = "synthetic.Generator"
 
+# Records that a task makes at a time.
+BATCH_ROWS = 20_000
 
-def small_draw(seed: Column, purpose: str, *parts: Column) -> Column:
-    """Non-negative 62-bit integer draw, cheap enough for one per character."""
-    return F.pmod(F.xxhash64(seed, F.lit(purpose), *parts), F.lit(4611686018427387904))
+# What a draw is for; draws of different purposes are independent.
+LEVEL, LENGTH, CHARACTER, REPEATS, ALTERNATIVE, CLASS, PLANTED = range(7)
 
 
 def validate_configs(configs: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -149,216 +136,150 @@ def pattern_shape(pattern: str | None) -> PatternShape | None:
     return PatternShape(alternatives, lo, hi)
 
 
-@dataclass(frozen=True)
-class Config:
-    """Effective settings of one valid configuration."""
-
-    config_id: int
-    n_rows: int
-    seed: int
-    min_string: int
-    max_string: int
-    period_ms: int
-    frequency: float
-    pattern: str | None
-    start_ts: object
-    ranges: list[tuple[str, float, float]]
-
-
-def row_count(max_count: int, duration_minutes: int, period_ms: int) -> int:
-    """Records per configuration: max_count if positive, else duration div period."""
-    if max_count and max_count > 0:
-        return int(max_count)
-    if not period_ms:
-        return 0
-    return int(duration_minutes or 0) * 60_000 // int(period_ms)
-
-
-def valid_configs(configs: DataFrame, ranges: DataFrame) -> list[Config]:
-    """Valid configurations with their ranges, read into driver-side settings.
-
-    Configurations are a small settings table; their settings become
-    literals in the generating expressions.
+def valid_configs(configs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Valid configurations as a table: one row of settings each, with its level ranges in ascending ``lo``.
+
+    ``n_rows`` is ``max_count`` if positive, else the duration divided by the
+    gap between records.
     """
-    checked = validate_configs(configs, ranges).where(F.col("valid")).limit(MAX_CONFIGS + 1).collect()
-    if len(checked) > MAX_CONFIGS:
-        raise ValueError(f"more than {MAX_CONFIGS} valid configurations")
-    ids = [r["config_id"] for r in checked]
-    range_rows = ranges.where(F.col("config_id").isin(ids)).collect() if ids else []
-    out = []
-    for r in sorted(checked, key=lambda r: r["config_id"]):
-        own = sorted(((x["level"], float(x["lo"]), float(x["hi"])) for x in range_rows if x["config_id"] == r["config_id"]),
-                     key=lambda t: (t[1], t[2]))
-        out.append(Config(
-            config_id=r["config_id"],
-            n_rows=row_count(r["max_count"], r["duration_minutes"], r["period_ms"]),
-            seed=r["rand_init"] if r["rand_init"] is not None else 0,
-            min_string=r["min_string"], max_string=r["max_string"], period_ms=r["period_ms"],
-            frequency=r["frequency"], pattern=r["pattern"], start_ts=r["start_ts"], ranges=own,
-        ))
-    return out
+    checked = validate_configs(configs, ranges).where(F.col("valid"))
+    own = ranges.groupBy("config_id").agg(F.sort_array(F.collect_list(F.struct("lo", "hi", "level"))).alias("ranges"))
+    by_time = F.call_function("div", F.col("duration_minutes").cast("bigint") * 60_000, F.nullif(F.col("period_ms").cast("bigint"), F.lit(0)))
+    n_rows = F.when(F.col("max_count") > 0, F.col("max_count")).otherwise(F.coalesce(by_time, F.lit(0)))
+    return checked.join(own, "config_id").select(
+        "config_id", n_rows.cast("bigint").alias("n_rows"), F.coalesce("rand_init", F.lit(0)).cast("bigint").alias("seed"),
+        "min_string", "max_string", F.col("period_ms").cast("bigint").alias("period_ms"), "frequency", "pattern", "start_ts", "ranges",
+    )
 
 
-def ids_for(spark: SparkSession, cfg: Config) -> DataFrame:
-    """``(config_id, id, seed)`` rows 0 to n-1 of one configuration."""
-    return spark.range(cfg.n_rows).select(
-        F.lit(cfg.config_id).cast("bigint").alias("config_id"), F.col("id"), F.lit(cfg.seed).cast("bigint").alias("_seed")
-    )
+def draws(seed: int, purpose: int, ids: np.ndarray, position: np.ndarray | int = 0) -> np.ndarray:
+    """Uniform 64-bit draws that depend on seed, purpose, id and position alone."""
+    x = np.uint64((seed * 0x9E3779B97F4A7C15 + purpose * 0xD1B54A32D192ED03) % 2**64)
+    for part in (ids, position):
+        x = x + np.asarray(part).astype(np.uint64) + np.uint64(1)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    return x
 
 
-def weighted_level(cfg: Config, u: Column) -> Column:
-    """First range in ascending ``lo`` containing ``u``; INFO if none."""
-    expr = None
-    for level, lo, hi in cfg.ranges:
-        cond = (u >= F.lit(lo)) & (u <= F.lit(hi))
-        expr = F.when(cond, F.lit(level)) if expr is None else expr.when(cond, F.lit(level))
-    return F.lit("INFO") if expr is None else expr.otherwise(F.lit("INFO"))
+def below(draw: np.ndarray, n: int | np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 to n - 1, from the upper half of each draw."""
+    return (((draw >> np.uint64(32)) * np.asarray(n).astype(np.uint64)) >> np.uint64(32)).astype(np.int64)
 
 
-def char_block(seed: Column, row_id: Column, block: Column) -> Column:
-    """CHARS_PER_DRAW printable characters from one 62-bit draw, as base-94 digits."""
-    h = small_draw(seed, "chr", row_id, block)
-    return F.concat(*[
-        F.chr(F.lit(FIRST_CHAR) + F.pmod((h / F.lit(N_CHARS ** k)).cast("bigint"), F.lit(N_CHARS)))
-        for k in range(CHARS_PER_DRAW)
-    ])
+def share(draw: np.ndarray) -> np.ndarray:
+    """Numbers from 0 up to 1."""
+    return (draw >> np.uint64(11)) / float(1 << 53)
 
 
-def random_text(seed: Column, row_id: Column, min_len: int, max_len: int) -> Column:
-    """Text of printable characters (codes 33-126) with length in [min_len, max_len].
+def levels(seed: int, ids: np.ndarray, ranges: list) -> np.ndarray:
+    """The first range in ascending ``lo`` that holds each id's draw gives its level; INFO if none does."""
+    u, out = share(draws(seed, LEVEL, ids)), np.full(len(ids), "INFO", object)
+    for r in reversed(ranges):
+        out[(u >= r["lo"]) & (u <= r["hi"])] = r["level"]
+    return out
 
-    Short texts are built from a fixed number of draws as plain expressions
-    (code-generated); long ones loop over blocks with ``transform``.
-    """
-    length = F.lit(min_len) + (uniform(seed, "len", row_id) * F.lit(max_len - min_len + 1)).cast("int")
-    n_blocks = -(-max_len // CHARS_PER_DRAW)
-    if n_blocks <= INLINE_BLOCKS:
-        text = F.concat(*[char_block(seed, row_id, F.lit(b)) for b in range(n_blocks)])
-    else:
-        blocks = F.sequence(F.lit(0), ((length + CHARS_PER_DRAW - 1) / CHARS_PER_DRAW).cast("int") - 1)
-        text = F.array_join(F.transform(blocks, lambda b: char_block(seed, row_id, b)), "")
-    return F.substring(text, 1, length)
-
-
-def pattern_instance(seed: Column, row_id: Column, shape: PatternShape) -> Column:
-    """A random string matching ``shape``: repeats of randomly chosen alternatives."""
-    repeats = F.lit(shape.min_repeat) + (
-        uniform(seed, "rep", row_id) * F.lit(shape.max_repeat - shape.min_repeat + 1)).cast("int")
-
-    def unit(j: Column) -> Column:
-        choice = F.pmod(small_draw(seed, "alt", row_id, j), F.lit(len(shape.alternatives)))
-        expr = None
-        for k, classes in enumerate(shape.alternatives):
-            text = F.concat(*[
-                F.substring(F.lit(chars), (F.pmod(small_draw(seed, f"cls{c}", row_id, j), F.lit(len(chars))) + 1).cast("int"), 1)
-                for c, chars in enumerate(classes)
-            ])
-            expr = F.when(choice == k, text) if expr is None else expr.when(choice == k, text)
-        return expr
-
-    return F.array_join(F.transform(F.sequence(F.lit(0), repeats - 1), unit), "")
-
-
-def plant(message: Column, instance: Column, planted: Column) -> Column:
-    """Insert ``instance`` at character position floor(length / 2) where planted."""
-    half = F.floor(F.length(message) / 2).cast("int")
-    inserted = F.concat(F.substring(message, 1, half), instance, message.substr(half + 1, F.lit(2147483647)))
-    return F.when(planted, inserted).otherwise(message)
-
-
-def generate(spark: SparkSession, cfg: Config, parts: tuple[str, ...]) -> DataFrame:
-    """Rows of one configuration with the requested parts.
-
-    ``parts`` may hold ``level``, ``message`` (random text) and ``planted``
-    (random text with the pattern planted in a share of rows).
-    """
-    df = ids_for(spark, cfg)
-    seed, rid = F.col("_seed"), F.col("id")
-    cols = [F.col("config_id"), rid]
-    if "level" in parts:
-        cols.append(weighted_level(cfg, uniform(seed, "lvl", rid)).alias("level"))
-    if "message" in parts or "planted" in parts:
-        text = random_text(seed, rid, cfg.min_string, cfg.max_string)
-        if "planted" in parts:
-            shape = pattern_shape(cfg.pattern)
-            if shape is None:
-                if cfg.pattern:
-                    log.warning("config %s: pattern %r cannot be planted", cfg.config_id, cfg.pattern)
-                cols += [text.alias("message"), F.lit(False).alias("planted")]
-            else:
-                planted = uniform(seed, "plant", rid) < F.lit(float(cfg.frequency))
-                cols += [plant(text, pattern_instance(seed, rid, shape), planted).alias("message"), planted.alias("planted")]
-        else:
-            cols.append(text.alias("message"))
-    return df.select(*cols)
 
+def texts(seed: int, ids: np.ndarray, shortest: int, longest: int) -> list[str]:
+    """Printable characters (codes 33 to 126) with a length in [shortest, longest], for each id."""
+    lengths = shortest + below(draws(seed, LENGTH, ids), longest - shortest + 1)
+    ends = np.cumsum(lengths)
+    position = np.arange(int(ends[-1])) - np.repeat(ends - lengths, lengths)
+    codes = FIRST_CHAR + below(draws(seed, CHARACTER, np.repeat(ids, lengths), position), N_CHARS)
+    flat = codes.astype(np.uint8).tobytes().decode("ascii")
+    return [flat[a:b] for a, b in zip((ends - lengths).tolist(), ends.tolist())]
 
-def union_all(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-    out = None
-    for f in frames:
-        out = f if out is None else out.unionByName(f)
-    return empty if out is None else out
+
+def instances(seed: int, ids: np.ndarray, shape: PatternShape) -> list[str]:
+    """A random text that matches ``shape`` for each id: repeats of randomly chosen alternatives."""
+    repeats = shape.min_repeat + below(draws(seed, REPEATS, ids), shape.max_repeat - shape.min_repeat + 1)
+    out = []
+    for row_id, n in zip(ids, repeats.tolist()):
+        units = np.arange(n)
+        chosen = below(draws(seed, ALTERNATIVE, row_id, units), len(shape.alternatives)).tolist()
+        widest = max(len(a) for a in shape.alternatives)
+        picks = share(draws(seed, CLASS, row_id, np.arange(n * widest))).reshape(n, widest).tolist()
+        out.append("".join(chars[int(p * len(chars))] for k, pick in zip(chosen, picks) for chars, p in zip(shape.alternatives[k], pick)))
+    return out
 
 
-def with_weighted_level(spark: SparkSession, configs: list[Config]) -> DataFrame:
+def generate(configs: DataFrame, with_levels: bool = True, with_text: bool = True, with_pattern: bool = True) -> DataFrame:
+    """The records of all configurations: ``config_id``, ``id``, ``level``, ``message``, ``planted`` and ``ts``.
+
+    Each configuration is cut into ranges of ids, and tasks make their ranges
+    in batches.  What is not asked for is null.  A pattern of another form than
+    ``(alternatives){m,n}`` is never planted.
+    """
+    begins = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(BATCH_ROWS)))
+    blocks = configs.where(F.col("n_rows") > 0).select("*", begins.alias("begin"))
+    # Ranges of a large configuration spread over all tasks.
+    blocks = blocks.repartition(F.xxhash64("config_id", "begin"))
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for c in batch.itertuples():
+                ids = np.arange(c.begin, min(c.begin + BATCH_ROWS, c.n_rows))
+                out = pd.DataFrame({"config_id": c.config_id, "id": ids, "level": None, "message": None, "planted": False})
+                if with_levels:
+                    out["level"] = levels(c.seed, ids, c.ranges)
+                if with_text:
+                    message = texts(c.seed, ids, c.min_string, c.max_string)
+                    shape = pattern_shape(c.pattern) if with_pattern else None
+                    if shape:
+                        planted = share(draws(c.seed, PLANTED, ids)) < c.frequency
+                        for i, found in zip(np.flatnonzero(planted).tolist(), instances(c.seed, ids[planted], shape)):
+                            half = len(message[i]) // 2
+                            message[i] = message[i][:half] + found + message[i][half:]
+                        out["planted"] = planted
+                    out["message"] = message
+                yield out
+
+    return blocks.mapInPandas(rows, "config_id bigint, id bigint, level string, message string, planted boolean")
+
+
+def with_weighted_level(configs: DataFrame) -> DataFrame:
     """``(config_id, id, level)`` for every valid configuration."""
-    empty = spark.createDataFrame([], "config_id bigint, id bigint, level string")
-    return union_all([generate(spark, c, ("level",)) for c in configs], empty)
+    return generate(configs, with_text=False).select("config_id", "id", "level")
 
 
-def with_random_text(spark: SparkSession, configs: list[Config]) -> DataFrame:
+def with_random_text(configs: DataFrame) -> DataFrame:
     """``(config_id, id, message)`` of random printable text."""
-    empty = spark.createDataFrame([], "config_id bigint, id bigint, message string")
-    return union_all([generate(spark, c, ("message",)) for c in configs], empty)
+    return generate(configs, with_levels=False, with_pattern=False).select("config_id", "id", "message")
 
 
-def with_planted_pattern(spark: SparkSession, configs: list[Config]) -> DataFrame:
+def with_planted_pattern(configs: DataFrame) -> DataFrame:
     """``(config_id, id, message, planted)`` with the pattern planted in a share of rows."""
-    empty = spark.createDataFrame([], "config_id bigint, id bigint, message string, planted boolean")
-    return union_all([generate(spark, c, ("planted",)) for c in configs], empty)
+    return generate(configs, with_levels=False).select("config_id", "id", "message", "planted")
 
 
-def synthesize_logs(spark: SparkSession, configs: list[Config], thread: str | None = None) -> DataFrame:
+def synthesize_logs(configs: DataFrame) -> DataFrame:
     """Full synthetic log records, one per period step of each configuration."""
-    frames = []
-    for c in configs:
-        rows = generate(spark, c, ("level", "planted"))
-        ts = F.expr(f"timestampadd(MILLISECOND, id * {int(c.period_ms)}, CAST('{c.start_ts}' AS TIMESTAMP_NTZ))")
-        frames.append(rows.select(
-            "config_id", "id", ts.alias("ts"),
-            F.lit(thread or f"sim-{c.config_id}").alias("thread"), "level",
-            F.lit(GENERATED_LOGGER).alias("logger"), "message", "planted",
-        ))
-    empty = spark.createDataFrame(
-        [], "config_id bigint, id bigint, ts timestamp_ntz, thread string, level string, logger string, "
-            "message string, planted boolean")
-    out = union_all(frames, empty)
+    times = configs.select("config_id", "period_ms", "start_ts")
+    out = generate(configs).join(times, "config_id")
+    out = out.withColumn("ts", F.expr("timestampadd(MILLISECOND, id * period_ms, start_ts)"))
     return out.select(
         "config_id", "id", "ts", F.to_date("ts").alias("log_date"), clock_of(F.col("ts")).alias("time"),
-        "thread", "level", "logger", "message", "planted",
+        F.concat(F.lit("sim-"), F.col("config_id").cast("string")).alias("thread"), "level",
+        F.lit(GENERATED_LOGGER).alias("logger"), "message", "planted",
     )
 
 
-def level_mix_check(spark: SparkSession, configs: list[Config], logs: DataFrame) -> DataFrame:
+def level_mix_check(configs: DataFrame, logs: DataFrame) -> DataFrame:
     """Expected share (range width) versus observed share per (config, level).
 
     INFO's expected share also holds the part of [0, 1] that no range covers.
     """
-    expected_rows = []
-    for c in configs:
-        widths: dict[str, float] = {}
-        for level, lo, hi in c.ranges:
-            widths[level] = widths.get(level, 0.0) + max(0.0, min(hi, 1.0) - max(lo, 0.0))
-        covered = sum(widths.values())
-        widths["INFO"] = widths.get("INFO", 0.0) + max(0.0, 1.0 - covered)
-        expected_rows += [(c.config_id, level, w) for level, w in widths.items()]
-    expected = spark.createDataFrame(expected_rows, "config_id bigint, level string, expected double")
+    each = configs.select("config_id", F.explode("ranges").alias("r"))
+    width = F.greatest(F.lit(0.0), F.least(F.col("r.hi"), F.lit(1.0)) - F.greatest(F.col("r.lo"), F.lit(0.0)))
+    widths = each.select("config_id", F.col("r.level").alias("level"), width.alias("width"))
+    rest = widths.groupBy("config_id").agg(F.greatest(F.lit(0.0), 1.0 - F.sum("width")).alias("width"))
+    widths = widths.unionByName(rest.select("config_id", F.lit("INFO").alias("level"), "width"))
+    expected = widths.groupBy("config_id", "level").agg(F.sum("width").alias("expected"))
     counts = logs.groupBy("config_id", "level").agg(F.count(F.lit(1)).alias("n"))
-    totals = logs.groupBy("config_id").agg(F.count(F.lit(1)).alias("_total"))
-    joined = expected.join(counts, ["config_id", "level"], "left").join(totals, "config_id", "left")
+    joined = expected.join(counts, ["config_id", "level"], "left").join(configs.select("config_id", "n_rows"), "config_id")
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return joined.select(
         "config_id", "level", "expected",
-        F.when(F.col("_total") > 0, n / F.col("_total")).otherwise(F.lit(0.0)).alias("observed"),
-        n.alias("n"),
+        F.when(F.col("n_rows") > 0, n / F.col("n_rows")).otherwise(F.lit(0.0)).alias("observed"), n.alias("n"),
     )

@@ -10,7 +10,7 @@ from loglens.session import work_path
 from loglens.sources.tables import read_table
 
 
-def load_configs(spark: SparkSession, folder: str) -> list[synthetic.Config]:
+def load_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Valid configurations of a folder's ``synth_configs`` and ``level_ranges``."""
     return synthetic.valid_configs(read_table(spark, folder, "synth_configs"), read_table(spark, folder, "level_ranges"))
 
@@ -23,28 +23,28 @@ def validate_synth_configs(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_weighted_level(spark: SparkSession, folder: str) -> DataFrame:
     """Levels drawn from each valid configuration's probability ranges."""
-    return synthetic.with_weighted_level(spark, load_configs(spark, folder))
+    return synthetic.with_weighted_level(load_configs(spark, folder))
 
 
 def with_random_text(spark: SparkSession, folder: str) -> DataFrame:
     """Random printable messages within each configuration's length bounds."""
-    return synthetic.with_random_text(spark, load_configs(spark, folder))
+    return synthetic.with_random_text(load_configs(spark, folder))
 
 
 def with_planted_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Random messages with the configured pattern planted in a share of them."""
-    return synthetic.with_planted_pattern(spark, load_configs(spark, folder))
+    return synthetic.with_planted_pattern(load_configs(spark, folder))
 
 
 def synthesize_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Full synthetic log tables of every valid configuration."""
-    return synthetic.synthesize_logs(spark, load_configs(spark, folder))
+    return synthetic.synthesize_logs(load_configs(spark, folder))
 
 
 def generated_level_mix_check(spark: SparkSession, folder: str) -> DataFrame:
     """Configured versus generated level shares per configuration."""
     configs = load_configs(spark, folder)
-    return synthetic.level_mix_check(spark, configs, synthetic.synthesize_logs(spark, configs))
+    return synthetic.level_mix_check(configs, synthetic.synthesize_logs(configs))
 
 
 def generate_log_archive(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -55,7 +55,7 @@ def generate_log_archive(spark: SparkSession, folder: str, output_dir: str | Non
     Returns the generated records.
     """
     out = output_dir or work_path(spark, "log-archive")
-    logs = synthetic.synthesize_logs(spark, load_configs(spark, folder))
+    logs = synthetic.synthesize_logs(load_configs(spark, folder))
     rendered = records.render_records(logs.withColumnRenamed("ts", "event_ts"))
     (rendered.hint("rebalance", "config_id", "log_date")
      .sortWithinPartitions("config_id", "log_date", "event_ts")

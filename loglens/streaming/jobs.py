@@ -1,12 +1,11 @@
 """Structured Streaming jobs over shipped lines and the event feed.
 
-Rows may arrive in any order and a line's copies may arrive far apart, so
-each micro-batch is merged into a day-partitioned table with the same copy
-rule as batch ingest (:func:`loglens.plans.ingest.merge_lines`), and every
-derived view (counts, alerts) is recomputed only for the days the batch
-touched.  Progress lives in the stream's checkpoint; every step of a batch
-is idempotent, so a restart that replays a batch neither loses nor repeats
-rows.  The final tables equal the batch jobs over all rows.
+Each micro-batch is appended to a log table or event archive with the same
+rules as batch ingest (:mod:`loglens.plans.ingest`), under a name made of the
+batch's number, so a restart that replays a batch neither loses nor repeats
+rows.  A batch costs as much as its own rows.  Counts are read from the stored,
+parsed fields whenever they are asked for, which keeps them right for late
+lines and for copies that arrive far apart.
 """
 
 from __future__ import annotations
@@ -19,22 +18,25 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import minute_label
 from loglens.operators import aggregates, patterns
 from loglens.plans import ingest
-from loglens.session import materialize, work_path
-from loglens.sources.tables import path_exists, read_table
+from loglens.session import work_path
+from loglens.sources.commits import commit, read_commits
+from loglens.sources.tables import read_table
+
+ALERT_SCHEMA = "file_path string, line_no bigint, pattern_id bigint, match string, shipped_at timestamp_ntz, host string, log_date date"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder``.
+    """Stream the Parquet files of table ``name`` in ``folder`` as they appear.
 
-    Files named ``<name>.parquet`` or ``<name>-*.parquet`` are picked up as
-    they appear; ``max_files`` limits the files per micro-batch.
+    The table may be one file ``<name>.parquet``, a folder of part files of
+    that name, or files ``<name>-*.parquet``; ``max_files`` limits the files per
+    micro-batch.
     """
-    schema = read_table(spark, folder, name).schema if path_exists(spark, f"{folder.rstrip('/')}/{name}.parquet") \
-        else spark.read.parquet(f"{folder.rstrip('/')}/{name}-*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    files = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(files)
 
 
 def run_stream(stream: DataFrame, root: str, name: str, on_batch: Callable[[DataFrame, int], None]) -> None:
@@ -48,140 +50,89 @@ def run_stream(stream: DataFrame, root: str, name: str, on_batch: Callable[[Data
     query.awaitTermination()
 
 
-def day_view_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
+def batch_name(batch_id: int) -> str:
+    return f"batch-{batch_id:09d}"
 
-def refresh_days(spark: SparkSession, root: str, name: str, days: list, build: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute a per-day view for ``days`` from the stored lines of those days."""
-    if not days:
-        return
-    lines = ingest.read_lines(spark, root).where(ingest.partition_filter("log_date", days))
-    ingest.write_partitions(materialize(build(lines)), day_view_path(root, name))
 
-
-def ingest_lines_stream(spark: SparkSession, folder: str, root: str, views: dict[str, Callable[[DataFrame], DataFrame]],
-                        max_files: int | None = None, name: str = "lines") -> None:
-    """Merge streamed lines into the log table and refresh per-day views."""
+def ingest_lines_stream(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Append streamed lines to the log table under ``root``; returns the parsed lines stored so far."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        days = ingest.merge_lines(session, batch, root)
-        for view, build in views.items():
-            refresh_days(session, root, view, days, build)
+        ingest.merge_lines(batch.sparkSession, batch, root, batch_name(batch_id))
 
-    run_stream(table_stream(spark, folder, "log_lines", max_files), root, name, on_batch)
+    run_stream(table_stream(spark, folder, "log_lines", max_files), root, "lines", on_batch)
+    return ingest.read_parsed(spark, root)
 
 
 def streaming_log_ingest(spark: SparkSession, folder: str, root: str | None = None,
                          max_files: int | None = None) -> DataFrame:
     """Continuously ingest shipped lines into the day-partitioned log table."""
-    root = root or work_path(spark, "stream-ingest")
-    ingest_lines_stream(spark, folder, root, {}, max_files)
-    return ingest.read_parsed(spark, root)
-
-
-def level_counts_by_day(lines: DataFrame) -> DataFrame:
-    """Lines per (day, level); unparsed lines count under a null level."""
-    return lines.groupBy("log_date", "level").agg(F.count(F.lit(1)).alias("n"))
+    return ingest_lines_stream(spark, folder, root or work_path(spark, "stream-ingest"), max_files)
 
 
 def streaming_level_counts(spark: SparkSession, folder: str, root: str | None = None,
                            max_files: int | None = None) -> DataFrame:
     """Running count of lines per level over the line stream."""
-    root = root or work_path(spark, "stream-levels")
-    ingest_lines_stream(spark, folder, root, {"level_counts": level_counts_by_day}, max_files)
-    by_day = spark.read.parquet(day_view_path(root, "level_counts")).where(F.col("level").isNotNull())
-    return by_day.groupBy("level").agg(F.sum("n").cast("bigint").alias("n"))
+    return aggregates.level_counts(ingest_lines_stream(spark, folder, root or work_path(spark, "stream-levels"), max_files))
 
 
-def error_minutes_by_day(lines: DataFrame) -> DataFrame:
-    """ERROR lines per (day, minute), zero for minutes with only other lines."""
-    parsed = lines.where(F.col("is_parsed"))
-    return parsed.groupBy("log_date", minute_label(F.col("time")).alias("minute")).agg(
-        F.count_if(F.col("level") == aggregates.ERROR).alias("n_errors"))
+def error_minutes(logs: DataFrame, *keys: str) -> DataFrame:
+    """ERROR lines per minute of each dated day, and per further key."""
+    errors = aggregates.filter_level(logs).where(F.col("log_date").isNotNull())
+    return errors.groupBy(*keys, "log_date", minute_label(F.col("time")).alias("minute")).agg(F.count(F.lit(1)).alias("n_errors"))
 
 
 def streaming_error_counts_per_minute(spark: SparkSession, folder: str, root: str | None = None,
                                       max_files: int | None = None) -> DataFrame:
     """ERROR lines per minute of each day, late lines included."""
-    root = root or work_path(spark, "stream-error-minutes")
-    ingest_lines_stream(spark, folder, root, {"error_minutes": error_minutes_by_day}, max_files)
-    view = spark.read.parquet(day_view_path(root, "error_minutes"))
-    return view.where(F.col("log_date").isNotNull() & (F.col("n_errors") > 0)).select("log_date", "minute", "n_errors")
-
-
-def host_error_minutes_by_day(lines: DataFrame) -> DataFrame:
-    """ERROR lines per (host, day, minute), zero for minutes with other lines."""
-    parsed = lines.where(F.col("is_parsed"))
-    return parsed.groupBy("host", "log_date", minute_label(F.col("time")).alias("minute")).agg(
-        F.count_if(F.col("level") == aggregates.ERROR).alias("n_errors"))
+    return error_minutes(ingest_lines_stream(spark, folder, root or work_path(spark, "stream-error-minutes"), max_files))
 
 
 def streaming_error_burst_alerts(spark: SparkSession, folder: str, root: str | None = None, threshold: int = 20,
                                  max_files: int | None = None) -> DataFrame:
     """(host, day, minute) whose ERROR count reaches ``threshold``."""
-    root = root or work_path(spark, "stream-bursts")
-    ingest_lines_stream(spark, folder, root, {"host_error_minutes": host_error_minutes_by_day}, max_files)
-    view = spark.read.parquet(day_view_path(root, "host_error_minutes"))
-    return view.where(F.col("log_date").isNotNull() & (F.col("n_errors") >= threshold)).select(
-        "host", "log_date", "minute", "n_errors")
+    logs = ingest_lines_stream(spark, folder, root or work_path(spark, "stream-bursts"), max_files)
+    return error_minutes(logs, "host").where(F.col("n_errors") >= threshold)
 
 
 def streaming_pattern_alerts(spark: SparkSession, folder: str, root: str | None = None,
                              max_files: int | None = None) -> DataFrame:
     """Alerts for lines matching an enabled search pattern, each emitted once.
 
-    The pattern table is read once when the stream starts.  Per batch, the
-    matches of the touched days are compared with the alerts already
-    emitted for those days; only new ones are added.
+    The pattern table is read once when the stream starts.  A batch's alerts
+    come from the lines it added to the log table, so a replayed batch finds
+    the same ones.  Alerts of a copy that an earlier shipped one has replaced
+    are left out when reading.
     """
     root = root or work_path(spark, "stream-alerts")
     pattern_set = patterns.load_patterns(read_table(spark, folder, "search_patterns"))
-    alerts_path = day_view_path(root, "alerts")
+    path = f"{root.rstrip('/')}/alerts"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        days = ingest.merge_lines(session, batch, root)
-        if not days:
-            return
-        parsed = ingest.read_lines(session, root).where(ingest.partition_filter("log_date", days) & F.col("is_parsed"))
-        found = patterns.pattern_matches(parsed, pattern_set).select("file_path", "line_no", "pattern_id", "match", "log_date")
-        if path_exists(session, alerts_path):
-            emitted = session.read.parquet(alerts_path).where(ingest.partition_filter("log_date", days))
-            fresh = found.join(emitted.select("file_path", "line_no", "pattern_id"),
-                               ["file_path", "line_no", "pattern_id"], "left_anti")
-            found = emitted.unionByName(fresh)
-        ingest.write_partitions(materialize(found), alerts_path)
+        added = ingest.merge_lines(session, batch, root, batch_name(batch_id))
+        lines = read_commits(session, ingest.lines_path(root), ingest.STORED_SCHEMA, [added]).where(F.col("is_parsed"))
+        found = patterns.pattern_matches(lines, pattern_set)
+        commit(found.select("file_path", "line_no", "pattern_id", "match", "shipped_at", "host", "log_date"), path, batch_name(batch_id))
 
     run_stream(table_stream(spark, folder, "log_lines", max_files), root, "alerts", on_batch)
-    if not path_exists(spark, alerts_path):
-        return spark.createDataFrame([], "file_path string, line_no bigint, pattern_id bigint, match string")
-    return spark.read.parquet(alerts_path).select("file_path", "line_no", "pattern_id", "match")
-
-
-def event_windows_by_day(events: DataFrame) -> DataFrame:
-    """Events per (day, one-minute window, level); null-time events under a null window."""
-    return events.groupBy("log_date", F.date_trunc("minute", F.col("event_ts")).cast("timestamp_ntz").alias("window_start"),
-                          "level").agg(F.count(F.lit(1)).alias("n"))
+    current = ingest.read_lines(spark, root).select("file_path", "line_no", "shipped_at", "host")
+    alerts = read_commits(spark, path, ALERT_SCHEMA).join(current, ["file_path", "line_no", "shipped_at", "host"], "left_semi")
+    return alerts.select("file_path", "line_no", "pattern_id", "match")
 
 
 def streaming_event_window_counts(spark: SparkSession, folder: str, root: str | None = None,
                                   max_files: int | None = None) -> DataFrame:
     """Events per one-minute event-time window and level over the event feed.
 
-    Each event id counts once, whichever copy arrives first; late events
-    update their window, because each batch refreshes the windows of the
-    days it touched from the event archive.
+    Each event id counts once, whichever copy arrives first, and late events
+    count in their own window.
     """
     root = root or work_path(spark, "stream-events")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        days = ingest.merge_events(session, batch, root)
-        if days:
-            archived = session.read.parquet(ingest.events_path(root)).where(ingest.partition_filter("log_date", days))
-            ingest.write_partitions(materialize(event_windows_by_day(archived)), day_view_path(root, "event_windows"))
+        ingest.merge_events(batch.sparkSession, batch, root, batch_name(batch_id))
 
     run_stream(table_stream(spark, folder, "log_events", max_files), root, "events", on_batch)
-    view = spark.read.parquet(day_view_path(root, "event_windows"))
-    return view.where(F.col("window_start").isNotNull()).select("window_start", "level", "n")
+    window = F.date_trunc("minute", F.col("event_ts")).cast("timestamp_ntz").alias("window_start")
+    dated = ingest.read_events(spark, root).where(F.col("event_ts").isNotNull())
+    return dated.groupBy(window, "level").agg(F.count(F.lit(1)).alias("n"))

@@ -49,7 +49,7 @@ def test_quarantine_and_parsed_partition_all_lines(spark, folder):
 
 
 def test_incremental_runs_with_stops_equal_full_ingest(spark, folder):
-    got = ingest.incremental_ingest_restart(spark, folder, root=fresh_dir(), n_runs=5, stop_before_commit=(1, 3))
+    got = ingest.incremental_ingest_restart(spark, folder, root=fresh_dir(), n_runs=5, stop_before_record=(1, 3))
     same(got, ingest.ingest_log_lines(spark, folder, root=fresh_dir()))
 
 
@@ -71,7 +71,7 @@ def test_upsert_daily_level_counts(spark, folder):
 def test_upsert_event_archive(spark, folder):
     root = fresh_dir()
     out = ingest.upsert_event_archive(spark, folder, root=root)
-    archived = spark.read.parquet(ingest.events_path(root)).drop("log_date")
+    archived = ingest.read_events(spark, root).drop("log_date")
     same(archived, log_reports.dedupe_log_events(spark, folder))
     assert all(r["n_after"] == r["n_before"] + r["n_inserted"] for r in out.collect())
 

@@ -53,17 +53,28 @@ def test_pattern_shape():
 
 
 def test_row_counts(configs):
-    n = {c.config_id: c.n_rows for c in configs}
+    n = {c.config_id: c.n_rows for c in configs.collect()}
     assert n[101] == 100 and n[102] == 1_000_000 and n[103] == 30 * 60_000 // 5 and n[111] == 5000
 
 
-def test_same_rows_for_any_partitioning(spark, configs):
-    small = [c for c in configs if c.config_id in (101, 104, 111)]
-    a = synthetic.synthesize_logs(spark, small)
-    b = synthetic.synthesize_logs(spark, small).repartition(7)
-    cols = ["config_id", "id", "ts", "level", "message", "planted"]
-    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
-    assert a.count() == b.count()
+def test_same_rows_for_any_batches(configs, monkeypatch):
+    small = configs.where("config_id in (101, 104, 111)")
+    columns = ["config_id", "id", "ts", "level", "message", "planted"]
+    whole = synthetic.synthesize_logs(small).select(*columns).collect()
+    monkeypatch.setattr(synthetic, "BATCH_ROWS", 37)
+    assert sorted(whole) == sorted(synthetic.synthesize_logs(small).select(*columns).collect())
+
+
+def test_every_position_takes_all_characters(configs):
+    messages = synthetic.with_random_text(configs.where("config_id = 102")).where("id < 20000")
+    for position in (1, 2, 7, 10):
+        assert messages.select(F.substring("message", position, 1)).distinct().count() == 94
+
+
+def test_more_than_a_thousand_configurations(spark, configs):
+    one = configs.where("config_id = 101").drop("config_id")
+    many = spark.range(1500).withColumnRenamed("id", "config_id").crossJoin(one.withColumn("n_rows", F.lit(3).cast("bigint")))
+    assert synthetic.with_weighted_level(many).count() == 4500
 
 
 def test_level_mix_within_bounds(spark, sf001):
@@ -73,14 +84,11 @@ def test_level_mix_within_bounds(spark, sf001):
             assert abs(r["observed"] - r["expected"]) <= 0.005, r
 
 
-def test_text_and_planting(spark, configs):
-    big = [c for c in configs if c.config_id in (102, 111)]
-    df = synthetic.with_planted_pattern(spark, big).join(
-        spark.createDataFrame([(c.config_id, c.min_string, c.max_string, c.frequency, c.pattern) for c in big],
-                              "config_id bigint, lo int, hi int, frequency double, pattern string"), "config_id")
-    plain = synthetic.with_random_text(spark, big).join(
-        spark.createDataFrame([(c.config_id, c.min_string, c.max_string) for c in big], "config_id bigint, lo int, hi int"),
-        "config_id")
+def test_text_and_planting(configs):
+    big = configs.where("config_id in (102, 111)")
+    bounds = big.select("config_id", F.col("min_string").alias("lo"), F.col("max_string").alias("hi"), "frequency", "pattern")
+    df = synthetic.with_planted_pattern(big).join(bounds, "config_id")
+    plain = synthetic.with_random_text(big).join(bounds, "config_id")
     bad_len = plain.where((F.length("message") < F.col("lo")) | (F.length("message") > F.col("hi"))).count()
     assert bad_len == 0
     assert plain.where(F.col("message").rlike("[^!-~]")).count() == 0
@@ -95,9 +103,8 @@ def test_text_and_planting(spark, configs):
             assert abs(r["share"] - r["f"]) <= 0.005
 
 
-def test_adjacent_messages_differ(spark, configs):
-    c102 = [c for c in configs if c.config_id == 102]
-    msgs = synthetic.with_random_text(spark, c102)
+def test_adjacent_messages_differ(configs):
+    msgs = synthetic.with_random_text(configs.where("config_id = 102"))
     prev = msgs.select(F.col("id") + 1, F.col("message").alias("prev")).toDF("id", "prev")
     same = msgs.join(prev, "id").where(F.col("message") == F.col("prev")).count()
     assert same <= 0.001 * 1_000_000
