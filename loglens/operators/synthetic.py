@@ -156,7 +156,7 @@ def draws(seed: int, purpose: int, ids: np.ndarray, position: np.ndarray | int =
     """Uniform 64-bit draws that depend on seed, purpose, id and position alone."""
     x = np.uint64((seed * 0x9E3779B97F4A7C15 + purpose * 0xD1B54A32D192ED03) % 2**64)
     for part in (ids, position):
-        x = x + np.asarray(part).astype(np.uint64) + np.uint64(1)
+        x = x + np.atleast_1d(part).astype(np.uint64) + np.uint64(1)
         x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
         x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
         x = x ^ (x >> np.uint64(31))
@@ -213,8 +213,8 @@ def generate(configs: DataFrame, with_levels: bool = True, with_text: bool = Tru
     """
     begins = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1, F.lit(BATCH_ROWS)))
     blocks = configs.where(F.col("n_rows") > 0).select("*", begins.alias("begin"))
-    # Ranges of a large configuration spread over all tasks.
-    blocks = blocks.repartition(F.xxhash64("config_id", "begin"))
+    # The rows of settings are few and small, so a fixed number of partitions keeps them from being packed into one task.
+    blocks = blocks.repartition(4 * configs.sparkSession.sparkContext.defaultParallelism, F.xxhash64("config_id", "begin"))
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

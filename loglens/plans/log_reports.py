@@ -24,11 +24,6 @@ def interval_level_counts(spark: SparkSession, folder: str, seconds: int = 1) ->
     return aggregates.interval_level_counts(read_logs(spark, folder), seconds)
 
 
-def intervals_by_error_count(spark: SparkSession, folder: str) -> DataFrame:
-    """For each per-second ERROR count, the sorted intervals having it."""
-    return aggregates.intervals_by_error_count(aggregates.error_counts(read_logs(spark, folder)))
-
-
 def max_token_length_report(spark: SparkSession, folder: str) -> DataFrame:
     """Longest sixth space-separated token over all raw lines (one row or none)."""
     return records.max_token_length(resolved_lines(shipped_rows(spark, folder)))
@@ -239,3 +234,23 @@ def minute_error_counts(spark: SparkSession, folder: str) -> DataFrame:
     """ERROR lines per minute of each dated day."""
     logs = aggregates.filter_level(read_logs(spark, folder)).where(F.col("log_date").isNotNull())
     return logs.groupBy("log_date", minute_label(F.col("time")).alias("minute")).agg(F.count(F.lit(1)).alias("n_errors"))
+
+
+def error_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """ERROR lines per second of each day, so that equal clock times on different days stay apart."""
+    errors = aggregates.filter_level(read_logs(spark, folder))
+    return errors.groupBy("log_date", F.substring("time", 1, 8).alias("interval_start")).agg(F.count(F.lit(1)).alias("n_errors"))
+
+
+def quarantine_reasons_by_host_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that do not parse per host, day and reason, to see which hosts write malformed lines."""
+    malformed = parsed_status(shipped_rows(spark, folder)).where(~F.col("is_parsed"))
+    return malformed.groupBy("host", "log_date", records.quarantine_reason(F.col("line")).alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def error_message_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of ERROR messages, numbers masked by ``#``: how often, on how many hosts and on which days each occurs."""
+    errors = aggregates.filter_level(read_logs(spark, folder))
+    return errors.groupBy(F.regexp_replace("message", "[0-9]+", "#").alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.countDistinct("host").alias("n_hosts"),
+        F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date"))

@@ -133,3 +133,14 @@ def test_patterns_are_checked_by_the_engine_that_searches(spark):
     assert [r.pattern_id for r in patterns.skipped_patterns(spark, chosen).collect()] == [3, 4, 5]
     logs = spark.createDataFrame([("retry failed ABC",), ("nothing",)], "message string")
     assert {(r.pattern_id, r.match) for r in patterns.pattern_matches(logs, chosen).collect()} == {(1, "ABC"), (2, "retry failed")}
+
+
+def test_grouped_errors_and_malformed_lines(spark):
+    folder = fresh_dir()
+    rows = [(h, f, n, line.replace("INFO ", "ERROR"), at) for h, f, n, line, at in shipped(3) + shipped(2, name="app.log")]
+    rows += [("h", "/logs/app.log", 90, "  ", rows[0][4]), ("h", "/logs/app.log", 91, "25:00:00.000 [t] INFO  - x", rows[0][4])]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/log_lines.parquet")
+    day = dt.date(2025, 3, 1)
+    assert set(log_reports.error_counts_by_day(spark, folder).collect()) == {(day, "10:00:00", 3), (None, "10:00:00", 2)}
+    assert set(log_reports.quarantine_reasons_by_host_day(spark, folder).collect()) == {("h", None, "blank", 1), ("h", None, "bad_time", 1)}
+    assert log_reports.error_message_kinds(spark, folder).collect() == [("m #", 5, 1, day, day)]
