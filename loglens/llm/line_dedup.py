@@ -6,6 +6,10 @@ unchanged in the other, near its own place.  Each line is therefore indexed by
 its own segments and looks up its substrings at the few places where a segment
 of a line of nearly equal length can stand.  Pairs that meet are verified by
 an edit distance computed in a band around the diagonal.
+
+Segments that many lines share say little.  Lines that meet in one of those
+must also have a rare three-character piece in common and nearly the same
+letters, as any two lines within d edits do.
 """
 
 from __future__ import annotations
@@ -14,8 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.joins import join_narrow
+from loglens.session import work_path
 
 LINE_BREAK = "\n"
+#: Segments of about so many lines and more are crowds, as seen in one of ``CROWD_SHARE`` lines.
+CROWD, CROWD_SHARE = 16, 4
+GRAM_BUCKETS = 1 << 16
 
 
 def _segment(length: Column, index: int, edits: int) -> tuple[Column, Column]:
@@ -53,16 +61,42 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array_compact(F.array(*keys))
 
 
-def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Column ``key`` of the lines that are within ``edits`` edits of an earlier one.
+def gram_levels(lines: DataFrame) -> Column:
+    """How common the three-character pieces of all lines are: a literal with one byte for each of ``GRAM_BUCKETS`` hashes."""
+    bucket = F.pmod(F.xxhash64("gram"), F.lit(GRAM_BUCKETS)).alias("bucket")
+    counts = lines.select(F.explode(_grams(F.col("line"))).alias("gram")).groupBy(bucket).agg(F.count("*").alias("n"))
+    levels = bytearray(GRAM_BUCKETS)
+    for row in counts.select("bucket", F.floor(4 * F.log2("n")).alias("level")).collect():
+        levels[row.bucket] = row.level
+    return F.lit(levels)
 
-    ``lines`` has distinct texts: ``key`` (a number for each text), ``line``,
-    ``length`` and ``place``, which orders them.
+
+def _grams(line: Column) -> Column:
+    return F.regexp_extract_all(line, F.lit("(?s)(?=(...))"), F.lit(1))
+
+
+def rare_grams(line: Column, levels: Column, edits: int) -> Column:
+    """The rarest three-character pieces of a line; two lines within ``edits`` edits have one of them in common.
+
+    An edit changes three pieces at most, so of any ``3 * edits + 1`` one is
+    left, and all lines put their pieces into the same order.
     """
-    line, length = F.col("line"), F.col("length")
-    index = lines.select("key", F.explode(segment_keys(line, length, edits)).alias("piece"))
-    probes = lines.select(F.col("key").alias("other_key"), F.explode(probe_keys(line, length, edits)).alias("piece"))
-    meet = index.join(probes, "piece").where("key <> other_key").select("key", "other_key").distinct().checkpoint()
+
+    def ranked(gram: Column) -> Column:
+        place = F.pmod(F.xxhash64(gram), F.lit(GRAM_BUCKETS)).cast("int") + 1
+        return F.concat(F.substring(levels, place, F.lit(1)), F.encode(gram, "UTF-8"))
+
+    return F.array_distinct(F.slice(F.sort_array(F.transform(_grams(line), ranked)), 1, 3 * edits + 1))
+
+
+def odd_letters(line: Column) -> Column:
+    """Bits for the characters that stand in a line an odd number of times; an edit changes two of them at most."""
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+
+
+def verified(meet: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Column ``key``: the later line of each pair ``key``, ``other_key`` within ``edits`` edits."""
+    meet = meet.distinct().checkpoint()
     ids = meet.select("key").union(meet.select("other_key")).distinct().checkpoint()
     texts = join_narrow(lines.select("key", "line", "place"), ids, "key", "left_semi").checkpoint()
     other = texts.select(F.col("key").alias("other_key"), F.col("line").alias("other"), F.col("place").alias("other_place"))
@@ -70,6 +104,54 @@ def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
     return near.select(F.when(F.col("place") > F.col("other_place"), F.col("key")).otherwise(F.col("other_key")).alias("key")).distinct()
 
 
+def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """Column ``key`` of the lines that are within ``edits`` edits of an earlier one.
+
+    ``lines`` has distinct texts: ``key`` (a number for each text), ``line``,
+    ``length`` and ``place``, which orders them.  It is read several times.
+
+    Many lines may share a segment and differ elsewhere, such as copies of one
+    form.  Lines in such a crowd meet only if they also share a rare piece and
+    most letters.
+    """
+    own, looked_up = (keys(F.col("line"), F.col("length"), edits) for keys in (segment_keys, probe_keys))
+    index = lines.select("key", F.explode(own).alias("piece"))
+    probes = lines.select(F.col("key").alias("other_key"), F.explode(looked_up).alias("piece"))
+    # Both ways find the same lines, so a part of the lines is enough to tell where crowds are.
+    some = index.where(F.pmod("key", F.lit(CROWD_SHARE)) == 0)
+    crowds = some.groupBy("piece").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD / CROWD_SHARE).select("piece").checkpoint()
+    meet = join_narrow(index, crowds, "piece", "left_anti").join(join_narrow(probes, crowds, "piece", "left_anti"), "piece")
+    near = verified(meet.where("key <> other_key").select("key", "other_key"), lines, edits)
+    return near if crowds.isEmpty() else near.union(later_near_lines_in_crowds(lines, crowds, edits)).distinct()
+
+
+def later_near_lines_in_crowds(lines: DataFrame, crowds: DataFrame, edits: int) -> DataFrame:
+    """As ``later_near_lines``, for lines that meet in one of the segments ``crowds``."""
+    own, looked_up = (keys(F.col("line"), F.col("length"), edits) for keys in (segment_keys, probe_keys))
+    # The look-ups of a line contain its own segments.
+    members = join_narrow(lines.select("key", F.explode(looked_up).alias("piece")), crowds, "piece", "left_semi").select("key").distinct()
+    held = join_narrow(lines, members.checkpoint(), "key", "left_semi")
+    rare = rare_grams(F.col("line"), gram_levels(held), edits)
+    held = held.select("key", "place", rare.alias("rare"), odd_letters(F.col("line")).alias("letters"), own.alias("own"), looked_up.alias("looked_up")).checkpoint()
+
+    def posted(pieces: str) -> DataFrame:
+        rows = join_narrow(held.select("key", "place", "letters", "rare", F.explode(pieces).alias("piece")), crowds, "piece", "left_semi")
+        rows = rows.select("key", "place", "letters", "piece", F.explode("rare").alias("gram"))
+        return rows.select("key", "place", "letters", F.xxhash64("piece", "gram").alias("piece")).checkpoint()
+
+    index, probes = posted("own"), posted("looked_up")
+    # What is near the first line of its list is settled; only other lines are compared with all earlier ones.
+    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits
+    first = index.groupBy("piece").agg(F.min_by("key", "place").alias("other_key"), F.min_by("letters", "place").alias("other_letters"))
+    settled = verified(probes.join(first, "piece").where(alike & (F.col("key") != F.col("other_key"))).select("key", "other_key"), lines, edits).checkpoint()
+
+    def earlier(later: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.select("piece", F.col("key").alias("other_key"), F.col("place").alias("other_place"), F.col("letters").alias("other_letters"))
+        return join_narrow(later, settled, "key", "left_anti").join(others, "piece").where(alike & (F.col("place") > F.col("other_place"))).select("key", "other_key")
+
+    return settled.union(verified(earlier(index, probes).union(earlier(probes, index)), lines, edits))
+
+
 def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines to remove: columns ``id`` and ``lines``, the ascending numbers (from 0) of a document's repeated lines.
 
@@ -78,8 +160,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40,
     Lines of fewer than ``least_characters`` characters are never repeated.
     Equal lines are recognised by a 64-bit hash.
 
-    Texts are read again rather than shuffled: only hashes, places and segments
-    travel.
+    Texts are not shuffled: only hashes, places and segments travel.  The
+    distinct lines are written once to the shared work folder.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, LINE_BREAK)).alias("number", "line"))
     rows = rows.withColumn("length", F.length("line")).where((F.col("length") >= least_characters) & F.col("id").isNotNull())
@@ -88,7 +170,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40,
     rows = rows.withColumns({"place": place.cast("decimal(38,0)"), "key": F.xxhash64("line")})
     repeated = rows.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     firsts = join_narrow(rows, repeated, "key", "left").where("first is null or place = first")
-    near = later_near_lines(firsts.select("key", "line", "length", "place"), edits).withColumn("near", F.lit(True)).checkpoint()
+    folder = work_path(docs.sparkSession, "lines")
+    firsts.select("key", "line", "length", "place").write.parquet(folder)
+    near = later_near_lines(docs.sparkSession.read.parquet(folder), edits).withColumn("near", F.lit(True)).checkpoint()
 
     # An equal line may stay at its first place; a text near an earlier one goes everywhere.
     flagged = repeated.join(near, "key", "full").select("key", F.when(F.col("near").isNull(), F.col("first")).alias("stays")).checkpoint()

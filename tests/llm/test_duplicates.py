@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.llm import near_duplicates
+from loglens.llm import line_dedup, near_duplicates
 from loglens.llm.embeddings import near_duplicates as near_vectors
 from loglens.llm.graph import connected_components
 from loglens.llm.line_dedup import remove_repeated_lines
@@ -132,6 +132,21 @@ def test_repeated_lines_equal_brute_force(table, edits):
     assert found[0].id == "x"
 
 
+def test_crowded_segments_lose_no_line(table, monkeypatch):
+    draw = random.Random(5)
+    form = "Order {} of the customer has left our house in {} today"
+    words = ["".join(draw.choice("abcdeé") for _ in range(draw.randint(2, 8))) for _ in range(12)]
+    lines = [edited(draw, form.format(draw.choice(words), draw.choice(words)), draw.randint(0, 3)) for _ in range(120)]
+    docs = table(list(enumerate(lines)), "doc_id long, text string")
+    monkeypatch.setattr(line_dedup, "CROWD", 1 << 40)
+    plain = {r.doc_id for r in remove_repeated_lines(docs).where("size(removed_lines) > 0").collect()}
+    monkeypatch.setattr(line_dedup, "CROWD", 2)
+    monkeypatch.setattr(line_dedup, "CROWD_SHARE", 1)
+    crowded = {r.doc_id for r in remove_repeated_lines(docs).where("size(removed_lines) > 0").collect()}
+    assert crowded == plain == {i for i, line in enumerate(lines) if any(distance(line, other) <= 2 for other in lines[:i])}
+    assert 20 < len(plain) < 120
+
+
 def test_repeated_lines_run_no_python(table):
     import contextlib
     import io
