@@ -101,7 +101,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose full sets are similar enough."""
+    """Those of the pairs ``a``, ``b`` whose full sets are similar enough, with their columns ``low`` and ``high``."""
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,12 +114,12 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 at = np.minimum(np.searchsorted(x, y), len(x) - 1)
                 common = int((x[at] == y).sum())
                 good.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.loc[np.array(good, bool), ["a", "b"]]
+            yield batch.loc[np.array(good, bool), ["a", "b", "low", "high"]]
 
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"), F.col("keys").alias("left_keys"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"), F.col("keys").alias("right_keys"))
     agree = F.size(F.array_intersect("left_keys", "right_keys")) >= MATCHES
-    return pairs.join(right, "b").join(left, "a").where(agree).select("a", "b", "left", "right").mapInPandas(similar, "a long, b long")
+    return pairs.join(right, "b").join(left, "a").where(agree).select("a", "b", "low", "high", "left", "right").mapInPandas(similar, "a long, b long, low long, high long")
 
 
 def tile_links(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -178,37 +178,37 @@ def find_links(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     sets = join_narrow(texts, ids, "id", "left_semi").mapInPandas(full_sets, "id long, shingles binary")
     sets = sets.join(docs.select("id", "keys"), "id").checkpoint()
 
+    # ``component`` is a text known to be connected with the row's own; texts with the same one need no comparison.
     links, placed, left = None, posted.withColumn("component", F.col("id")), None
+    between = [F.least("component", "other_component").alias("low"), F.greatest("component", "other_component").alias("high")]
     for turn in range(STAR_ROUNDS + 1):
         # Pairs within a list that are not connected yet: all pairs less those inside a component.
         parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-        lists = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside")).where("n * n > inside")
+        lists = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("inside")).where("n * n > inside").checkpoint()
         size = lists.agg(F.sum((F.col("n") * F.col("n") - F.col("inside")) / 2), F.sum("n")).first()
         if not size[0]:
             break
-        open_rows = placed.join(lists.select("key"), "key", "left_semi")
+        open_rows = join_narrow(placed, lists.select("key", F.col("n").alias("length")), "key", "inner")
         last = size[0] <= OPEN_PAIRS * size[1] or turn == STAR_ROUNDS or (left is not None and size[0] > 0.7 * left)
         left = size[0]
         if last:
-            short = open_rows.join(lists.where(F.col("n") <= LONG_LIST).select("key"), "key", "left_semi")
-            one = short.select("key", F.col("id").alias("a"), F.col("component").alias("component_a"))
-            two = short.select("key", F.col("id").alias("b"), F.col("component").alias("component_b"))
-            pairs = one.join(two, "key").where("a < b and component_a <> component_b")
+            short = open_rows.where(F.col("length") <= LONG_LIST)
+            one = short.select("key", F.col("id").alias("a"), "component")
+            two = short.select("key", F.col("id").alias("b"), F.col("component").alias("other_component"))
+            pairs = one.join(two, "key").where("a < b and component <> other_component").select("a", "b", *between)
         else:
             # Another text of each list stands in the middle each time.
             order = F.struct((F.xxhash64(F.lit(turn), "id") if turn else F.col("id")).alias("order"), "id", "component")
-            middle = open_rows.groupBy("key").agg(F.min(order).alias("m")).select("key", F.col("m.id").alias("m"), F.col("m.component").alias("c"))
-            pairs = open_rows.join(middle, "key").where("component <> c").select(F.least("id", "m").alias("a"), F.greatest("id", "m").alias("b"))
-        found = verified(pairs.select("a", "b").distinct(), sets, percent)
-        if last:
-            found = found.union(tile_links(open_rows.join(lists.where(F.col("n") > LONG_LIST).select("key", "n"), "key"), sets, percent))
-        found = found.checkpoint()
-        links = found if links is None else links.union(found)
+            middle = open_rows.groupBy("key").agg(F.min(order).alias("m")).select("key", F.col("m.id").alias("m"), F.col("m.component").alias("other_component"))
+            pairs = open_rows.join(middle, "key").where("component <> other_component").select(F.least("id", "m").alias("a"), F.greatest("id", "m").alias("b"), *between)
+        found = verified(pairs.distinct(), sets, percent).checkpoint()
+        links = found.select("a", "b") if links is None else links.union(found.select("a", "b"))
         if last:
+            links = links.union(tile_links(open_rows.where(F.col("length") > LONG_LIST).select("key", "id", F.col("length").alias("n")), sets, percent))
             break
-        component = connected_components(links)
-        placed = posted.join(component.withColumnRenamed("node", "id"), "id", "left")
-        placed = placed.select("key", "id", F.coalesce("component", "id").alias("component")).checkpoint()
+        # A link between two components joins all their texts.
+        joined = found.groupBy(F.col("high").alias("component")).agg(F.min("low").alias("low")).checkpoint()
+        placed = join_narrow(placed, joined, "component", "left").select("key", "id", F.coalesce("low", "component").alias("component")).checkpoint()
     return links if links is not None else posted.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
 
 
