@@ -9,7 +9,7 @@ an edit distance computed in a band around the diagonal.
 
 Segments that many lines share say little.  Lines that meet in one of those
 must also have a rare three-character piece in common and nearly the same
-letters, as any two lines within d edits do.
+pairs of neighbouring characters, as any two lines within d edits do.
 """
 
 from __future__ import annotations
@@ -89,9 +89,14 @@ def rare_grams(line: Column, levels: Column, edits: int) -> Column:
     return F.array_distinct(F.slice(F.sort_array(F.transform(_grams(line), ranked)), 1, 3 * edits + 1))
 
 
-def odd_letters(line: Column) -> Column:
-    """Bits for the characters that stand in a line an odd number of times; an edit changes two of them at most."""
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+def odd_pairs(line: Column) -> Column:
+    """Bits for the pairs of neighbouring characters that stand in a line an odd number of times; an edit changes four of them at most."""
+
+    def bit(pair: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(pair), F.lit(64)).cast("int"))
+
+    pairs = F.regexp_extract_all(line, F.lit("(?s)(?=(..))"), F.lit(1))
+    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(bit(pair)))
 
 
 def verified(meet: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -112,7 +117,7 @@ def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
 
     Many lines may share a segment and differ elsewhere, such as copies of one
     form.  Lines in such a crowd meet only if they also share a rare piece and
-    most letters.
+    most pairs of neighbouring characters.
     """
     own, looked_up = (keys(F.col("line"), F.col("length"), edits) for keys in (segment_keys, probe_keys))
     index = lines.select("key", F.explode(own).alias("piece"))
@@ -132,21 +137,21 @@ def later_near_lines_in_crowds(lines: DataFrame, crowds: DataFrame, edits: int)
     members = join_narrow(lines.select("key", F.explode(looked_up).alias("piece")), crowds, "piece", "left_semi").select("key").distinct()
     held = join_narrow(lines, members.checkpoint(), "key", "left_semi")
     rare = rare_grams(F.col("line"), gram_levels(held), edits)
-    held = held.select("key", "place", rare.alias("rare"), odd_letters(F.col("line")).alias("letters"), own.alias("own"), looked_up.alias("looked_up")).checkpoint()
+    held = held.select("key", "place", rare.alias("rare"), odd_pairs(F.col("line")).alias("pairs"), own.alias("own"), looked_up.alias("looked_up")).checkpoint()
 
     def posted(pieces: str) -> DataFrame:
-        rows = join_narrow(held.select("key", "place", "letters", "rare", F.explode(pieces).alias("piece")), crowds, "piece", "left_semi")
-        rows = rows.select("key", "place", "letters", "piece", F.explode("rare").alias("gram"))
-        return rows.select("key", "place", "letters", F.xxhash64("piece", "gram").alias("piece")).checkpoint()
+        rows = join_narrow(held.select("key", "place", "pairs", "rare", F.explode(pieces).alias("piece")), crowds, "piece", "left_semi")
+        rows = rows.select("key", "place", "pairs", "piece", F.explode("rare").alias("gram"))
+        return rows.select("key", "place", "pairs", F.xxhash64("piece", "gram").alias("piece")).checkpoint()
 
     index, probes = posted("own"), posted("looked_up")
     # What is near the first line of its list is settled; only other lines are compared with all earlier ones.
-    alike = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits
-    first = index.groupBy("piece").agg(F.min_by("key", "place").alias("other_key"), F.min_by("letters", "place").alias("other_letters"))
+    alike = F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))) <= 4 * edits
+    first = index.groupBy("piece").agg(F.min_by("key", "place").alias("other_key"), F.min_by("pairs", "place").alias("other_pairs"))
     settled = verified(probes.join(first, "piece").where(alike & (F.col("key") != F.col("other_key"))).select("key", "other_key"), lines, edits).checkpoint()
 
     def earlier(later: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select("piece", F.col("key").alias("other_key"), F.col("place").alias("other_place"), F.col("letters").alias("other_letters"))
+        others = others.select("piece", F.col("key").alias("other_key"), F.col("place").alias("other_place"), F.col("pairs").alias("other_pairs"))
         return join_narrow(later, settled, "key", "left_anti").join(others, "piece").where(alike & (F.col("place") > F.col("other_place"))).select("key", "other_key")
 
     return settled.union(verified(earlier(index, probes).union(earlier(probes, index)), lines, edits))
