@@ -135,7 +135,7 @@ def test_repeated_lines_equal_brute_force(table, edits):
 def test_crowded_segments_lose_no_line(table, monkeypatch):
     draw = random.Random(5)
     form = "Order {} of the customer has left our house in {} today"
-    words = ["".join(draw.choice("abcdeé") for _ in range(draw.randint(2, 8))) for _ in range(12)]
+    words = ["".join(draw.choice("abcdeé") for _ in range(draw.randint(2, 8))) for _ in range(5)]
     lines = [edited(draw, form.format(draw.choice(words), draw.choice(words)), draw.randint(0, 3)) for _ in range(120)]
     docs = table(list(enumerate(lines)), "doc_id long, text string")
     monkeypatch.setattr(line_dedup, "CROWD", 1 << 40)
