@@ -24,6 +24,8 @@ LINE_BREAK = "\n"
 #: Segments of about so many lines and more are crowds, as seen in one of ``CROWD_SHARE`` lines.
 CROWD, CROWD_SHARE = 16, 4
 GRAM_BUCKETS = 1 << 16
+#: Two words with a space between them, or five characters of a script that puts none.
+WORDS = r"[\p{L}\p{N}][^\p{L}\p{N}]*[\s\p{Z}][^\p{L}\p{N}]*[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{5}"
 
 
 def _segment(length: Column, index: int, edits: int) -> tuple[Column, Column]:
@@ -162,19 +164,23 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40,
 
     A line is repeated if the same text, or one within ``edits`` edits, stands
     earlier: in a document with a smaller id or higher up in the same one.
-    Lines of fewer than ``least_characters`` characters are never repeated.
-    Equal lines are recognised by a 64-bit hash.
+    Lines of fewer than ``least_characters`` characters are repeated only by the
+    same text, as a few edits make another line of them, and never if they are
+    blank or a single word, which texts share by chance.  Equal lines are
+    recognised by a 64-bit hash.
 
     Texts are not shuffled: only hashes, places and segments travel.  The
-    distinct lines are written once to the shared work folder.
+    distinct lines that are compared by edits are written once to the shared
+    work folder.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.posexplode(F.split(text_column, LINE_BREAK)).alias("number", "line"))
-    rows = rows.withColumn("length", F.length("line")).where((F.col("length") >= least_characters) & F.col("id").isNotNull())
+    long = F.col("length") >= least_characters
+    rows = rows.withColumn("length", F.length("line")).where((long | F.col("line").rlike(WORDS)) & F.col("id").isNotNull())
     # One number orders all lines, so the tasks can find the first place of each text before anything is shuffled.
     place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number")
     rows = rows.withColumns({"place": place.cast("decimal(38,0)"), "key": F.xxhash64("line")})
     repeated = rows.groupBy("key").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    firsts = join_narrow(rows, repeated, "key", "left").where("first is null or place = first")
+    firsts = join_narrow(rows.where(long), repeated, "key", "left").where("first is null or place = first")
     folder = work_path(docs.sparkSession, "lines")
     firsts.select("key", "line", "length", "place").write.parquet(folder)
     near = later_near_lines(docs.sparkSession.read.parquet(folder), edits).withColumn("near", F.lit(True)).checkpoint()

@@ -132,6 +132,13 @@ def test_repeated_lines_equal_brute_force(table, edits):
     assert found[0].id == "x"
 
 
+def test_short_lines_repeat_only_by_the_same_text(table):
+    lines = ["All rights reserved.", "", "Contents", "  }", "Read  more", "版权所有不得转载", "目录"]
+    docs = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, "All rights reserved!\nRead more\nAll rights reserved!")]
+    found = remove_repeated_lines(table(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0, 4, 5], 3: [2]}
+
+
 def test_crowded_segments_lose_no_line(table, monkeypatch):
     draw = random.Random(5)
     form = "Order {} of the customer has left our house in {} today"
