@@ -44,20 +44,25 @@ def unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return rows, ok
 
 
-def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
-    """Axes as columns, widest spread first.  Tasks send sums whose size depends on the dimensions alone."""
+def principal_axes(vectors: DataFrame, widths: list[int]) -> dict[int, np.ndarray]:
+    """Axes as columns, widest spread first, for each of the lengths.  Tasks send sums whose size depends on the dimensions alone."""
 
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((width, width))
+        totals = {}
         for batch in batches:
-            rows = np.stack(batch["unit"].to_list()) if len(batch) else np.zeros((0, width))
-            total += rows.T @ rows
-        yield pd.DataFrame({"cell": np.arange(width * width), "value": total.ravel()})
+            for width, units in batch.groupby("width")["unit"]:
+                rows = np.stack(units.to_list())
+                totals[width] = totals.get(width, 0) + rows.T @ rows
+        for width, total in totals.items():
+            yield pd.DataFrame({"width": width, "cell": np.arange(width * width), "value": total.ravel()})
 
-    cells = vectors.mapInPandas(moments, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toPandas()
-    total = np.zeros(width * width)
-    total[cells["cell"]] = cells["value"]
-    return np.linalg.eigh(total.reshape(width, width))[1][:, ::-1]
+    sums = vectors.where(F.col("width").isin(widths)).mapInPandas(moments, "width int, cell int, value double")
+    axes = {}
+    for width, cells in sums.groupBy("width", "cell").agg(F.sum("value").alias("value")).toPandas().groupby("width"):
+        total = np.zeros(width * width)
+        total[cells["cell"]] = cells["value"]
+        axes[width] = np.linalg.eigh(total.reshape(width, width))[1][:, ::-1]
+    return axes
 
 
 def matches(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -100,68 +105,73 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors are linked if their labels are equal and their cosine in double
-    precision reaches the threshold.  ``component_id`` is the smallest id
+    Vectors are linked if their labels and lengths are equal and their cosine in
+    double precision reaches the threshold.  ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the row that bears it.  Vectors that
-    are null, zero, of another length than the longest or hold a null or
-    non-finite component link with nothing, nor do rows with a null label.
+    are null, zero or hold a null or non-finite component link with nothing, nor
+    do rows with a null label.
     Repeated ids count as one vector each time they stand there.  An empty
     table gives an empty result.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.col(vector_column).alias("vector"))
     usable = rows.where("label is not null and vector is not null and id is not null")
-    width = usable.agg(F.max(F.size("vector"))).first()[0] or 0
 
     def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            full = batch[batch["vector"].str.len() == width]
-            unit, ok = unit_rows(full["vector"].to_list())
-            yield pd.DataFrame({"id": full["id"][ok], "label": full["label"][ok], "unit": list(unit[ok])})
+            for width, full in batch.groupby(batch["vector"].str.len()):
+                unit, ok = unit_rows(full["vector"].to_list())
+                yield pd.DataFrame({"id": full["id"][ok], "label": full["label"][ok], "width": width, "unit": list(unit[ok])})
 
     label_type = usable.schema["label"].dataType.simpleString()
-    unit = usable.mapInPandas(units, f"id long, label {label_type}, unit array<double>").checkpoint()
+    unit = usable.mapInPandas(units, f"id long, label {label_type}, width int, unit array<double>").checkpoint()
     nothing = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if unit.isEmpty():
         return nothing.withColumnRenamed("id", id_column)
-    axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(unit, width))
+    # Fewer vectors than dimensions are compared along the axes they have: the sums would be larger than the vectors.
+    many = [r.width for r in unit.groupBy("width").count().where("count >= width").collect()]
+    axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(unit, many))
+
+    def turn(width: int, units: pd.Series) -> np.ndarray:
+        rows = np.stack(units.to_list())
+        return rows @ axes.value[width] if width in axes.value else rows
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            first = np.stack(batch["unit"].to_list()) @ axes.value[:, 0] if len(batch) else []
-            yield batch.assign(along=first)
+            for width, some in batch.groupby("width"):
+                yield some.assign(along=turn(width, some["unit"])[:, 0])
 
     # Slabs as wide as the largest possible distance of a linked pair: only neighbouring slabs hold links.
     reach = float(np.sqrt(2 - 2 * threshold)) + SLACK
-    placed = unit.mapInPandas(project, f"id long, label {label_type}, unit array<double>, along double")
+    placed = unit.mapInPandas(project, f"id long, label {label_type}, width int, unit array<double>, along double")
     placed = placed.withColumn("slab", F.floor(F.col("along") / reach).cast("int"))
     # A slab may be crowded, so it is dealt out into tiles by a hash of the id; their number follows its size.
-    crowd = placed.groupBy("label", "slab").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).checkpoint()
+    crowd = placed.groupBy("label", "width", "slab").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).checkpoint()
     tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int").alias("tile")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "slab": batch["slab"], "tile": batch["tile"], "id": batch["id"],
-                                "axes": [(np.array(u) @ axes.value).tobytes() for u in batch["unit"]]})
+            for width, some in batch.groupby("width"):
+                yield some.drop(columns="unit").assign(axes=[row.tobytes() for row in turn(width, some["unit"])])
 
-    turned = placed.join(crowd, ["label", "slab"]).select("label", "slab", tile, "id", "unit")
-    turned = turned.mapInPandas(pack, f"label {label_type}, slab int, tile int, id long, axes binary")
-    tiles = turned.groupBy("label", "slab", "tile").agg(F.collect_list("id").alias("ids"), F.collect_list("axes").alias("axes")).checkpoint()
+    turned = placed.join(crowd, ["label", "width", "slab"]).select("label", "width", "slab", tile, "id", "unit")
+    turned = turned.mapInPandas(pack, f"label {label_type}, width int, slab int, tile int, id long, axes binary")
+    tiles = turned.groupBy("label", "width", "slab", "tile").agg(F.collect_list("id").alias("ids"), F.collect_list("axes").alias("axes")).checkpoint()
 
     # Pairs of tiles, from the small table of slab sizes: within a slab, and with the next one.
-    own = crowd.select("label", "slab", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "tiles")
-    inside = own.select("label", "slab", "tile", F.col("slab").alias("slab2"), F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("tile2"))
-    following = crowd.select("label", (F.col("slab") - 1).alias("slab"), F.col("tiles").alias("tiles2"))
-    across = own.join(following, ["label", "slab"]).select(
-        "label", "slab", "tile", (F.col("slab") + 1).alias("slab2"), F.explode(F.sequence(F.lit(0), F.col("tiles2") - 1)).alias("tile2")
+    own = crowd.select("label", "width", "slab", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "tiles")
+    inside = own.select("label", "width", "slab", "tile", F.col("slab").alias("slab2"), F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("tile2"))
+    following = crowd.select("label", "width", (F.col("slab") - 1).alias("slab"), F.col("tiles").alias("tiles2"))
+    across = own.join(following, ["label", "width", "slab"]).select(
+        "label", "width", "slab", "tile", (F.col("slab") + 1).alias("slab2"), F.explode(F.sequence(F.lit(0), F.col("tiles2") - 1)).alias("tile2")
     )
-    second = tiles.select("label", F.col("slab").alias("slab2"), F.col("tile").alias("tile2"), F.col("ids").alias("ids2"), F.col("axes").alias("axes2"))
-    pairs = inside.union(across).join(tiles, ["label", "slab", "tile"]).join(second, ["label", "slab2", "tile2"])
+    second = tiles.select("label", "width", F.col("slab").alias("slab2"), F.col("tile").alias("tile2"), F.col("ids").alias("ids2"), F.col("axes").alias("axes2"))
+    pairs = inside.union(across).join(tiles, ["label", "width", "slab", "tile"]).join(second, ["label", "width", "slab2", "tile2"])
     same = (F.col("slab") == F.col("slab2")) & (F.col("tile") == F.col("tile2"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for ids, data, ids2, data2, one_tile in zip(batch["ids"], batch["axes"], batch["ids2"], batch["axes2"], batch["same"]):
-                a, b = (np.frombuffer(b"".join(x)).reshape(-1, width) for x in (data, data2))
+                a, b = (np.frombuffer(b"".join(x)).reshape(len(x), -1) for x in (data, data2))
                 left, right = matches(a, b, threshold)
                 if one_tile:
                     left, right = left[left < right], right[left < right]

@@ -93,6 +93,19 @@ def test_near_vectors_equal_brute_force(table):
     assert near_vectors(table([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(table):
+    draw = np.random.default_rng(6)
+    rows = []
+    for width, n in ((8, 60), (5, 40), (30, 6), (2000, 1)):
+        centres = draw.normal(size=(3, width))
+        rows += [(len(rows) + i, (centres[i % 3] * (i + 1) + 1e-4 * draw.normal(size=width)).tolist(), 1) for i in range(n)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = {i: np.array(v) / np.linalg.norm(v) for i, v, _ in rows}
+    links = [(a, b) for a in unit for b in unit if a < b and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.98]
+    lowest = components(unit, links)
+    assert found == {i: (sum(i in x for x in links), lowest[i]) for i in unit}
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
