@@ -1,8 +1,9 @@
 """Finding benchmark items in training texts.
 
 The items stand in an inverted index with BM25 weights, divided by the weight
-an item gives itself, so that a passage holding a whole item scores 1.  Every
-passage of every text is a query.  As in block-max WAND, upper bounds decide
+an item gives itself, so that a passage holding a whole item scores 1.  Items
+longer than a passage surely holds are cut into parts, each indexed by itself;
+one part is enough to retrieve its item.  Every passage of every text is a query.  As in block-max WAND, upper bounds decide
 what is looked at: common words alone can't lift an item to the threshold, so
 only items reached by a rarer word count, and blocks of items are skipped
 unless their largest weights add up to the threshold.  What is retrieved is
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 from loglens.llm import ragged
 from loglens.llm.bpe import normal
 
-#: Items in one index, which goes to every task; more items make more indexes, each used on all texts.
+#: Parts of items in one index, about, which goes to every task; more make more indexes, each used on all texts.
 INDEX_ITEMS = 4096
 BLOCK_ITEMS = 16
+#: Any run of ``PASSAGE_STEP`` words stands whole in some passage.
 PASSAGE_WORDS, PASSAGE_STEP = 128, 64
 K1, B = 1.2, 0.75
 
@@ -54,20 +56,25 @@ class ItemIndex:
         self.ids = np.array(ids, np.int64)
         words, begins = text_words(texts)
         lengths = np.diff(begins)
-        item = np.repeat(np.arange(len(texts)), lengths)
+        cuts = np.maximum(1, -(-lengths // PASSAGE_STEP))
+        #: The item that each part belongs to.  Below, and in the postings, parts stand for items.
+        self.owner = np.repeat(np.arange(len(texts)), cuts)
+        starts = begins[self.owner] + lengths[self.owner] * ragged.expand(np.zeros(len(texts), np.int64), cuts) // cuts[self.owner]
+        lengths, n_parts = np.diff(np.append(starts, len(words))), len(self.owner)
+        item = np.repeat(np.arange(n_parts), lengths)
         self.terms, term = np.unique(words, return_inverse=True)
         pair, count = np.unique(item * len(self.terms) + term, return_counts=True)
         item, term = pair // max(1, len(self.terms)), pair % max(1, len(self.terms))
         held_by = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (len(texts) - held_by + 0.5) / (held_by + 0.5))
+        idf = np.log(1 + (n_parts - held_by + 0.5) / (held_by + 0.5))
         weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / max(1.0, lengths.mean())))
-        weight /= np.bincount(item, weights=weight, minlength=len(texts))[item]
+        weight /= np.bincount(item, weights=weight, minlength=n_parts)[item]
         order = np.argsort(term, kind="stable")
         self.item, self.weight = item[order], weight[order]
         self.sizes = held_by
         self.begins = np.cumsum(held_by) - held_by
 
-        self.blocks = -(-len(texts) // BLOCK_ITEMS)
+        self.blocks = -(-n_parts // BLOCK_ITEMS)
         # Common words: those in the most items, as long as no item gets half the threshold from them.
         for least in np.unique(np.append(held_by, 0)).tolist():
             self.common = held_by > least
@@ -94,7 +101,7 @@ class ItemIndex:
         return np.where(self.terms[at] == words, at, -1)
 
     def retrieve(self, words: np.ndarray, begins: np.ndarray, threshold: float) -> dict[tuple[int, int], float]:
-        """Best score by (text, item) of all passages that reach the threshold."""
+        """Best score by (text, item) of all passages that reach the threshold with the item or a part of it."""
         term = self.find_terms(words)
         lengths = np.diff(begins)
         counts = np.where(lengths > 0, np.maximum(1, -(-(lengths - PASSAGE_WORDS) // PASSAGE_STEP) + 1), 0)
@@ -125,7 +132,7 @@ class ItemIndex:
             score = np.bincount(self.item[posting], weights=self.weight[posting], minlength=self.blocks * BLOCK_ITEMS)
             for block in blocks[np.searchsorted(passages, p) : np.searchsorted(passages, p, side="right")].tolist():
                 for item in (np.flatnonzero(score[block * BLOCK_ITEMS : (block + 1) * BLOCK_ITEMS] >= threshold) + block * BLOCK_ITEMS).tolist():
-                    key = int(text[p]), item
+                    key = int(text[p]), int(self.owner[item])
                     found[key] = max(found.get(key, 0.0), float(score[item]))
         return found
 
@@ -141,17 +148,19 @@ def find_items(
     """One row per document and benchmark item in it.
 
     Columns: both ids, ``score`` of the best passage, ``question_overlap`` and
-    ``answer_overlap``.  An item is in a document if a passage reaches
+    ``answer_overlap``.  An item of over ``PASSAGE_STEP`` words has the score of
+    its best part.  An item is in a document if a passage reaches
     ``least_score`` and the document holds ``least_overlap`` of the word
     sequences of both its question and its answer.  Document frequencies are
-    those of an index of up to ``INDEX_ITEMS`` items.  Null and empty texts and
+    those of an index of about ``INDEX_ITEMS`` parts of items.  Null and empty texts and
     items match nothing, repeated documents give repeated rows, and an empty
     table gives an empty result.
     """
     spark = docs.sparkSession
     known = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where("item is not null and trim(text) <> ''")
     known = known.dropDuplicates(["item", "text"])
-    parts = -(-known.count() // INDEX_ITEMS)
+    words = F.size(F.split("text", r"[^\p{L}\p{N}]+"))
+    parts = -(-(known.agg(F.sum(F.ceil(words / PASSAGE_STEP))).first()[0] or 0) // INDEX_ITEMS)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("text is not null")
     schema = "id long, item long, score double, question_overlap double, answer_overlap double"
     result = spark.createDataFrame([], schema)

@@ -91,6 +91,15 @@ def test_benchmark_items_are_found_whole_and_nowhere_else(table):
     assert decontamination.find_items(table(docs, "doc_id long, text string"), table([], "item_id long, text string")).count() == 0
 
 
+def test_long_items_are_found_wherever_they_stand(table):
+    draw = random.Random(8)
+    items = [(i, prose(draw, "en", words) + "? " + prose(draw, "en", 6)) for i, words in enumerate([100, 129, 200, 300, 400, 1000])]
+    docs = [(100 * i + at, f"{prose(draw, 'en', at + 1)} {item} {prose(draw, 'en', 80)}") for i, item in items for at in (0, 31, 63, 90)]
+    docs += [(1000 + i, " ".join(item.split()[:64])) for i, item in items]
+    found = decontamination.find_items(table(docs, "doc_id long, text string"), table(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 100) for i, _ in docs if i < 1000}
+
+
 def test_more_items_than_one_index_holds(table, monkeypatch):
     monkeypatch.setattr(decontamination, "INDEX_ITEMS", 4)
     draw = random.Random(5)
