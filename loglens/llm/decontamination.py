@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -49,25 +50,61 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return text[:cut], text[cut:]
 
 
+def item_parts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, the number of words of each part of an item, and the item that each part belongs to."""
+    words, begins = text_words(texts)
+    lengths = np.diff(begins)
+    cuts = np.maximum(1, -(-lengths // PASSAGE_STEP))
+    owner = np.repeat(np.arange(len(texts)), cuts)
+    starts = begins[owner] + lengths[owner] * ragged.expand(np.zeros(len(texts), np.int64), cuts) // cuts[owner]
+    return words, np.diff(np.append(starts, len(words))), owner
+
+
+class Frequencies(NamedTuple):
+    """Ascending word hashes of all items, how many parts hold each, the number of parts and their mean length."""
+
+    terms: np.ndarray
+    held_by: np.ndarray
+    parts: int
+    mean_words: float
+
+
+def item_frequencies(items: DataFrame) -> Frequencies:
+    """Frequencies over the column ``text`` of all items."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words, lengths, _ = item_parts(batch["text"].to_list())
+            held = pd.DataFrame({"part": np.repeat(np.arange(len(lengths)), lengths), "term": words.view(np.int64)}).drop_duplicates()
+            yield held.groupby("term", as_index=False).agg(parts=("part", "size")).assign(words=0)
+            yield pd.DataFrame({"term": pd.array([None], "Int64"), "parts": len(lengths), "words": len(words)})
+
+    counts = items.select("text").mapInPandas(count, "term long, parts long, words long")
+    counts = counts.groupBy("term").agg(F.sum("parts").alias("parts"), F.sum("words").alias("words"))
+    total = counts.where("term is null").first()
+    held = counts.where("term is not null").select("term", "parts").toPandas()
+    terms = held["term"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    parts, words = (total.parts, total.words) if total else (0, 0)
+    return Frequencies(terms[order], held["parts"].to_numpy(np.int64)[order], parts, max(1.0, words / max(1, parts)))
+
+
 class ItemIndex:
-    """Inverted index of some benchmark items; built once and sent to the tasks."""
+    """Inverted index of some benchmark items, weighted by the frequencies in all of them; built once and sent to the tasks."""
 
-    def __init__(self, ids: list[int], texts: list[str], shingle_words: int, threshold: float):
+    def __init__(self, ids: list[int], texts: list[str], shingle_words: int, threshold: float, frequencies: Frequencies):
         self.ids = np.array(ids, np.int64)
-        words, begins = text_words(texts)
-        lengths = np.diff(begins)
-        cuts = np.maximum(1, -(-lengths // PASSAGE_STEP))
         #: The item that each part belongs to.  Below, and in the postings, parts stand for items.
-        self.owner = np.repeat(np.arange(len(texts)), cuts)
-        starts = begins[self.owner] + lengths[self.owner] * ragged.expand(np.zeros(len(texts), np.int64), cuts) // cuts[self.owner]
-        lengths, n_parts = np.diff(np.append(starts, len(words))), len(self.owner)
+        words, lengths, self.owner = item_parts(texts)
+        n_parts = len(lengths)
         item = np.repeat(np.arange(n_parts), lengths)
         self.terms, term = np.unique(words, return_inverse=True)
         pair, count = np.unique(item * len(self.terms) + term, return_counts=True)
         item, term = pair // max(1, len(self.terms)), pair % max(1, len(self.terms))
         held_by = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (n_parts - held_by + 0.5) / (held_by + 0.5))
-        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / max(1.0, lengths.mean())))
+        held_in_all = frequencies.held_by[np.searchsorted(frequencies.terms, self.terms)]
+        idf = np.log(1 + (frequencies.parts - held_in_all + 0.5) / (held_in_all + 0.5))
+        weight = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[item] / frequencies.mean_words))
         weight /= np.bincount(item, weights=weight, minlength=n_parts)[item]
         order = np.argsort(term, kind="stable")
         self.item, self.weight = item[order], weight[order]
@@ -151,16 +188,16 @@ def find_items(
     ``answer_overlap``.  An item of over ``PASSAGE_STEP`` words has the score of
     its best part.  An item is in a document if a passage reaches
     ``least_score`` and the document holds ``least_overlap`` of the word
-    sequences of both its question and its answer.  Document frequencies are
-    those of an index of about ``INDEX_ITEMS`` parts of items.  Null and empty texts and
+    sequences of both its question and its answer.  Words are weighted by their
+    frequencies in all items, however many indexes these fill.  Null and empty texts and
     items match nothing, repeated documents give repeated rows, and an empty
     table gives an empty result.
     """
     spark = docs.sparkSession
     known = items.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).alias("text")).where("item is not null and trim(text) <> ''")
     known = known.dropDuplicates(["item", "text"])
-    words = F.size(F.split("text", r"[^\p{L}\p{N}]+"))
-    parts = -(-(known.agg(F.sum(F.ceil(words / PASSAGE_STEP))).first()[0] or 0) // INDEX_ITEMS)
+    frequencies = item_frequencies(known)
+    parts = -(-frequencies.parts // INDEX_ITEMS)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("text is not null")
     schema = "id long, item long, score double, question_overlap double, answer_overlap double"
     result = spark.createDataFrame([], schema)
@@ -168,7 +205,7 @@ def find_items(
         own = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).orderBy("item", "text").toPandas()
         if own.empty:
             continue
-        index = ItemIndex(own["item"].tolist(), own["text"].tolist(), shingle_words, least_score)
+        index = ItemIndex(own["item"].tolist(), own["text"].tolist(), shingle_words, least_score, frequencies)
         if not len(index.terms):
             continue
         sent = spark.sparkContext.broadcast(index)

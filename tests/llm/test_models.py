@@ -108,6 +108,18 @@ def test_more_items_than_one_index_holds(table, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(11)}
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(table, monkeypatch):
+    draw = random.Random(9)
+    items = [(i, prose(draw, "en", draw.randint(10, 90))) for i in range(30)]
+    docs = table([(i, " ".join(text.split()[1:])) for i, text in items], "doc_id long, text string")
+    scores = []
+    for size in (4096, 4):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        found = decontamination.find_items(docs, table(items, "item_id long, text string"), least_overlap=0.5).collect()
+        scores.append({(r.doc_id, r.item_id): round(r.score, 9) for r in found})
+    assert scores[0] == scores[1] and len(scores[0]) >= 30 and min(scores[0].values()) < 1
+
+
 def test_resampling_prefers_the_target(table):
     draw = random.Random(6)
     rows = [(i, prose(draw, "en" if i % 2 else "de")) for i in range(200)] + [(900, None), (901, "")]
