@@ -67,8 +67,8 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     records.select("page", "digest", header.cast("binary").alias("header")).write.parquet(f"{folder}/headers")
 
     # Only the first page of each repeated payload, and every page whose payload stands alone, stores its bytes.
-    repeated = narrow.join(copies, "digest").where(F.col("page") != F.col("first")).select("page")
-    stored = rows.join(repeated, "page", "left_anti").select("digest", "size", "payload")
+    repeated = narrow.join(copies, "digest").where(F.col("page") != F.col("first")).select("page", "digest")
+    stored = rows.join(repeated, ["page", "digest"], "left_anti").select("digest", "size", "payload")
     stored.write.parquet(f"{folder}/payloads")
 
 
@@ -78,7 +78,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     Columns: ``page_id``, ``url``, ``record_type``, ``refers_to``, ``header``
     and ``payload`` as stored, and ``payload_digest`` and ``payload_bytes``
     measured anew from the stored bytes.  A payload whose bytes don't give the
-    digest it is stored under stops the job.
+    digest it is stored under stops the job, and so does a header without payload.
     """
     payloads = spark.read.parquet(f"{folder}/payloads")
     measured = F.sha2("payload", 256)
@@ -98,7 +98,8 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         page("WARC-Record-ID").alias("page_id"), field("WARC-Target-URI").alias("url"), field("WARC-Type").alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"), F.substring(field("WARC-Payload-Digest"), 8, 64).alias("digest"), "header",
     )
-    return headers.join(payloads, "digest").drop("digest")
+    missing = F.raise_error(F.concat(F.lit("missing payload "), F.col("digest")))
+    return headers.join(payloads, "digest", "left").withColumn("payload_digest", F.coalesce("payload_digest", missing)).drop("digest")
 
 
 def export_warc(records: DataFrame, folder: str) -> None:

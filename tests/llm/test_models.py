@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loglens.llm import archive, decontamination, language, resampling, toxicity
@@ -160,6 +161,19 @@ def test_archive_gives_back_every_page(spark, table):
     assert data.count(b"WARC/1.1\r\n") == len(pages)
 
 
+def test_archive_keeps_every_payload_of_a_repeated_id(spark, table):
+    shared, own = "<p>" + "a" * 200, "<p>" + "b" * 200
+    pages = [(1, "u", shared), (2, "u", shared), (2, "u", own)]
+    folder = tempfile.mkdtemp() + "/archive"
+    archive.write_archive(table(pages, "page_id long, url string, html string"), folder)
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in archive.read_archive(spark, folder).collect()) == [(1, shared), (2, shared), (2, own)]
+    without = tempfile.mkdtemp() + "/archive"
+    spark.read.parquet(f"{folder}/headers").write.parquet(f"{without}/headers")
+    spark.read.parquet(f"{folder}/payloads").limit(1).write.parquet(f"{without}/payloads")
+    with pytest.raises(Exception, match="missing payload"):
+        archive.read_archive(spark, without).collect()
+
+
 def test_archive_of_no_pages(spark, table):
     folder = tempfile.mkdtemp() + "/archive"
     archive.write_archive(table([], "page_id long, url string, html string"), folder)
