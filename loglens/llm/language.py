@@ -3,7 +3,8 @@
 Each language has its own probability for every piece of a fixed public
 vocabulary.  The probability of a word is the sum over all ways to cut it into
 pieces, which a forward pass gives without listing them.  A text's words are
-independent, so a task scores each distinct word once and remembers it.
+independent, so a task scores each distinct word once and remembers it.  A run
+of over ``LONGEST_WORD`` letters counts as several words.
 """
 
 from __future__ import annotations
@@ -21,19 +22,20 @@ from pyspark.sql import functions as F
 from loglens.llm import ragged, resources
 from loglens.llm.bpe import normal
 
-#: Pieces longer than this many characters are left out.
-LONGEST_PIECE = 8
 #: Words are cut after so many letters, which bounds the work of one word.
 LONGEST_WORD = 48
 WORD_BEGIN = 0x2581
 REMEMBERED = 1 << 19
+#: Pieces looked up at once, about, which bounds the memory of a task.
+LOOKED_UP = 1 << 21
 
 
 @dataclass
 class Pieces:
-    """The vocabulary's pieces: hashes in ascending order; the last id is for any other single character."""
+    """The vocabulary's pieces: hashes in ascending order, and characters of the longest; the last id is for any other single character."""
 
     hashes: np.ndarray
+    longest: int
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -42,9 +44,9 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         plain = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         texts = sorted({normal(model.id_to_piece(i)) for i in plain})
-        texts = [t for t in texts if 0 < len(t) <= LONGEST_PIECE]
+        texts = [t for t in texts if t]
         flat, begins = ragged.characters(texts)
-        return cls(np.unique(ragged.span_hashes(flat, begins[:-1], begins[1:] - 1)))
+        return cls(np.unique(ragged.span_hashes(flat, begins[:-1], begins[1:] - 1)), max(map(len, texts)))
 
     def __len__(self) -> int:
         return len(self.hashes) + 1
@@ -73,30 +75,31 @@ def letter_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 def lattices(pieces: Pieces, flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of equal length together: their numbers, and piece ids by (end, piece length, word), -1 where there is none."""
-    lengths = ends - starts
+    lengths, longest = ends - starts, pieces.longest
     for n in np.unique(lengths).tolist():
-        words = np.flatnonzero(lengths == n)
-        codes = np.full((len(words), n + 1), WORD_BEGIN, "<u4")
-        codes[:, 1:] = flat[starts[words][:, None] + np.arange(n)]
-        row = np.arange(len(words)) * (n + 1)
-        ids = np.full((n + 2, LONGEST_PIECE + 1, len(words)), -1, np.int32)
-        spans = [(end, size) for end in range(1, n + 2) for size in range(1, min(end, LONGEST_PIECE) + 1)]
-        begin = np.concatenate([row + end - size for end, size in spans])
-        finish = np.concatenate([row + end for end, _ in spans])
-        found = pieces.find(ragged.span_hashes(codes.ravel(), begin, finish)).reshape(len(spans), len(words))
-        for (end, size), at in zip(spans, found):
-            ids[end, size] = at if size > 1 else np.where(at < 0, len(pieces) - 1, at)
-        yield words, ids
+        spans = [(end, size) for end in range(1, n + 2) for size in range(1, min(end, longest) + 1)]
+        alike = np.flatnonzero(lengths == n)
+        for words in np.array_split(alike, -(-len(alike) * len(spans) // LOOKED_UP)):
+            codes = np.full((len(words), n + 1), WORD_BEGIN, "<u4")
+            codes[:, 1:] = flat[starts[words][:, None] + np.arange(n)]
+            row = np.arange(len(words)) * (n + 1)
+            ids = np.full((n + 2, longest + 1, len(words)), -1, np.int32)
+            begin = np.concatenate([row + end - size for end, size in spans])
+            finish = np.concatenate([row + end for end, _ in spans])
+            found = pieces.find(ragged.span_hashes(codes.ravel(), begin, finish)).reshape(len(spans), len(words))
+            for (end, size), at in zip(spans, found):
+                ids[end, size] = at if size > 1 else np.where(at < 0, len(pieces) - 1, at)
+            yield words, ids
 
 
 def forward(ids: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums over all segmentations of each prefix, by (end, word, language), each end scaled; and the log of the whole word's sum."""
-    ends, _, words = ids.shape
+    ends, sizes, words = ids.shape
     sums = np.zeros((ends, words, chance.shape[1]))
     sums[0] = 1.0
     log_scale = np.zeros((ends, words, 1))
     for end in range(1, ends):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
+        for size in range(1, min(end + 1, sizes)):
             at = ids[end, size]
             if (at >= 0).any():
                 before = np.exp(log_scale[end - size] - log_scale[end - 1])
@@ -109,19 +112,19 @@ def forward(ids: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def expected_counts(ids: np.ndarray, chance: np.ndarray, weight: np.ndarray, totals: np.ndarray) -> None:
     """Add to ``totals`` how often each piece is expected in the words; weight: by (word, language)."""
-    ends, _, words = ids.shape
+    ends, sizes, words = ids.shape
     ahead = np.zeros((ends, words, chance.shape[1]))
     behind = np.zeros_like(ahead)
     ahead[0] = behind[-1] = 1.0
     for end in range(1, ends):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
+        for size in range(1, min(end + 1, sizes)):
             ahead[end] += np.where((ids[end, size] >= 0)[:, None], chance[ids[end, size]], 0.0) * ahead[end - size]
     for end in range(ends - 1, 0, -1):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
+        for size in range(1, min(end + 1, sizes)):
             behind[end - size] += np.where((ids[end, size] >= 0)[:, None], chance[ids[end, size]], 0.0) * behind[end]
     share = weight / np.maximum(ahead[-1], 1e-300)
     for end in range(1, ends):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
+        for size in range(1, min(end + 1, sizes)):
             at = ids[end, size]
             ok = at >= 0
             if ok.any():

@@ -36,6 +36,8 @@ def test_language_of_held_out_texts(spark, table):
 
 def test_forward_sums_all_segmentations():
     pieces = language.Pieces.load(PIECES)
+    long = np.array([ord(c) for c in "information"], "<u4")
+    assert pieces.find(language.ragged.span_hashes(long, np.array([0]), np.array([len(long)])))[0] >= 0
     chance = np.random.default_rng(0).random((len(pieces), 2)) / 100
     scores = language.WordScores(pieces, chance)
 
@@ -44,14 +46,14 @@ def test_forward_sums_all_segmentations():
         if not text:
             return 1.0
         out = 0.0
-        for n in range(1, min(len(text), language.LONGEST_PIECE) + 1):
+        for n in range(1, len(text) + 1):
             codes = np.array([ord(c) for c in text[:n]], "<u4")
             at = pieces.find(language.ragged.span_hashes(codes, np.array([0]), np.array([n])))[0]
             if at >= 0 or n == 1:
                 out += chance[at if at >= 0 else len(pieces) - 1, lang] * total(text[n:], lang)
         return out
 
-    for word in ("the", "thinking", "überall", "ж"):
+    for word in ("the", "thinking", "überall", "ж", "information"):
         assert np.allclose(scores.score([word])[0][0], [np.log(total("▁" + word, k)) for k in (0, 1)])
 
 
