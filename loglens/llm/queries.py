@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import archive, decontamination, embeddings, language, line_dedup, near_duplicates, packing, resampling, token_counts, toxicity
+from loglens.llm import archive, decontamination, embeddings, language, line_dedup, near_duplicates, packing, resampling, secret_scan, token_counts, toxicity
 from loglens.llm.resources import tokenizer_path
 from loglens.session import checkpoint_root, work_path
 from loglens.sources.tables import read_table
@@ -95,3 +95,22 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
     n_removed = F.size("removed_lines").alias("n_removed")
     return cleaned.select("doc_id", n_removed, "removed_lines", F.length("text").alias("n_chars"), F.crc32("text").alias("text_crc32"))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    names = F.array(*[F.lit(kind) for kind in secret_scan.KINDS])
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", F.get(names, span["kind"]), span["start"], span["end"])), ",")
+
+
+def documents_with_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, a checksum of their places, and the places of all."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train_on(spark, docs))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == secret_scan.KINDS.index(kind))
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS[:-1]]
+    known = F.filter("spans", lambda span: span["kind"] < len(counts))
+    return found.select("doc_id", *counts, F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
