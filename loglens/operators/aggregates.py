@@ -73,9 +73,9 @@ def detect_pattern(logs: DataFrame, pattern: str = PLANTED_PATTERN) -> DataFrame
     )
 
 
-def max_detected_length(logs: DataFrame, pattern: str = PLANTED_PATTERN) -> DataFrame:
+def max_detected_length(logs: DataFrame, pattern: str = PLANTED_PATTERN, by: Sequence[str] = ()) -> DataFrame:
     """Longest message per level among messages that contain ``pattern``."""
-    return max_length_by_level(logs.where(F.col("message").rlike(pattern)))
+    return max_length_by_level(logs.where(F.col("message").rlike(pattern)), by)
 
 
 def daily_level_counts(logs: DataFrame) -> DataFrame:
@@ -129,6 +129,20 @@ def error_rate_per_minute(logs: DataFrame) -> DataFrame:
     )
 
 
+def host_error_share_trend(logs: DataFrame, days: int = 7) -> DataFrame:
+    """Share of ERROR lines per host and day, beside the host's share over the ``days`` calendar days before.
+
+    Lines are summed per host and day first, so the window sees one row for
+    each.  Days without lines add nothing; ``baseline_share`` is null if all of
+    them are.  Undated lines are left out.
+    """
+    daily = logs.where(F.col("log_date").isNotNull()).groupBy("host", "log_date").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("level") == ERROR).alias("n_errors"))
+    earlier = Window.partitionBy("host").orderBy(F.unix_date("log_date")).rangeBetween(-days, -1)
+    return daily.select("*", (F.col("n_errors") / F.col("n_lines")).alias("error_share"),
+                        (F.sum("n_errors").over(earlier) / F.sum("n_lines").over(earlier)).alias("baseline_share"))
+
+
 def message_length_stats_by_level(logs: DataFrame) -> DataFrame:
     """Count, min, max and mean message length (code points) per level."""
     length = F.length("message")

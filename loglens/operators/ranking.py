@@ -8,6 +8,8 @@ lines) never reaches one task whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,18 @@ def ranked(df: DataFrame, order: list, k: int | None, rank_col: str = "rank") ->
     return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
 
 
-def rank_error_intervals(logs: DataFrame, seconds: int = 1, k: int | None = None) -> DataFrame:
+def rank_intervals(errors: DataFrame, k: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Number intervals from most to fewest errors, ties by interval start, within each group of ``by``."""
+    order = [F.desc("n_errors"), F.asc("interval_start")]
+    if not by:
+        return ranked(errors, order, k)
+    numbered = errors.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
+    return numbered if k is None else numbered.where(F.col("rank") <= k)
+
+
+def rank_error_intervals(logs: DataFrame, seconds: int = 1, k: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Intervals from most to fewest ERROR lines, ties by interval start."""
-    counts = error_counts(logs, seconds)
-    return ranked(counts, [F.desc("n_errors"), F.asc("interval_start")], k)
+    return rank_intervals(error_counts(logs, seconds, by), k, by)
 
 
 def top_error_minutes(logs: DataFrame, k: int = 20) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,15 +52,15 @@ def tokenize_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def max_token_length(lines: DataFrame) -> DataFrame:
-    """One global maximum length of token 6; no row if no line has six tokens.
+def max_token_length(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Maximum length of token 6, over all lines or per group of ``by``; no row where no line has six tokens.
 
     ``lines`` have already lost one trailing carriage return; trailing
     spaces are removed before the split.
     """
     text = F.regexp_replace(F.col("line"), r" +\z", "")
     tok = F.get(F.split(text, " ", -1), 5)
-    agg = lines.agg(F.max(F.length(tok)).cast("bigint").alias("max_length"))
+    agg = lines.groupBy(*by).agg(F.max(F.length(tok)).cast("bigint").alias("max_length"))
     return agg.where(F.col("max_length").isNotNull())
 
 

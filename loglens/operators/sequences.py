@@ -101,6 +101,35 @@ def resolve_line_timestamps(logs: DataFrame, slice_lines: int = 100_000) -> Data
     return with_prev.select("file_path", "line_no", at_clock(day, F.col("time")).alias("event_ts"))
 
 
+def lines_before_errors(logs: DataFrame, n: int = 5, slice_lines: int = 100_000) -> DataFrame:
+    """For every ERROR line, the ``n`` lines that its thread logged before it in the same file.
+
+    Returns the ERROR line's ``file_path`` and ``line_no``, ``steps_back`` from 1,
+    and ``before_line_no, before_level, before_message``.  Line numbers are
+    looked up in slices of a file; the last ``n`` of each slice are handed on
+    to later ones.  Only the lines found are then joined with their texts.
+    """
+    thread = ["file_path", "thread", "_slice"]
+    within = Window.partitionBy(*thread).orderBy("line_no")
+    rows = logs.select("file_path", "thread", "line_no", (F.col("level") == ERROR).alias("_error"),
+                       F.floor(F.col("line_no") / slice_lines).alias("_slice"))
+    rows = rows.select("*", F.collect_list("line_no").over(within.rowsBetween(-n, -1)).alias("_before"),
+                       F.lead("line_no").over(within).isNull().alias("_last"))
+    # What later steps need: ERROR lines, and the end of each slice.
+    rows = materialize(rows.where(F.col("_error") | F.col("_last")))
+    ends = rows.where("_last").select(*thread, F.concat("_before", F.array("line_no")).alias("_end"))
+    # Every slice listed has a line of the thread, so its last n lines lie in the last n slices.
+    earlier = Window.partitionBy("file_path", "thread").orderBy("_slice").rowsBetween(-n, -1)
+    carried = ends.select(*thread, F.flatten(F.collect_list("_end").over(earlier)).alias("_carried"))
+    errors = rows.where("_error").join(carried, thread)
+    back = F.slice(F.reverse(F.concat("_carried", "_before")), 1, n)
+    found = errors.select("file_path", F.col("line_no").alias("_error_no"), F.posexplode(back).alias("_step", "line_no"))
+    # Copy resolution has placed the lines by these two columns, so their texts don't move again.
+    texts = logs.select("file_path", "line_no", "level", "message").join(found, ["file_path", "line_no"])
+    return texts.select("file_path", F.col("_error_no").alias("line_no"), (F.col("_step") + 1).alias("steps_back"),
+                        F.col("line_no").alias("before_line_no"), F.col("level").alias("before_level"), F.col("message").alias("before_message"))
+
+
 def stack_trace_attachment(status: DataFrame, slice_lines: int = 100_000) -> DataFrame:
     """Attach continuation lines (non-blank, unparsed) to the preceding record.
 

@@ -157,6 +157,16 @@ def error_burst_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sequences.error_burst_sessions(read_logs(spark, folder))
 
 
+def lines_before_errors(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """What the same thread logged just before each ERROR line."""
+    return sequences.lines_before_errors(read_logs(spark, folder), n)
+
+
+def host_error_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each host's share of ERROR lines per day beside its previous seven days."""
+    return aggregates.host_error_share_trend(read_logs(spark, folder))
+
+
 def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that does not parse, with the reason."""
     return records.malformed_lines(parsed_status(shipped_rows(spark, folder)))

@@ -22,7 +22,7 @@ from loglens.session import work_path
 from loglens.sources.commits import commit, read_commits
 from loglens.sources.tables import read_table
 
-ALERT_SCHEMA = "file_path string, line_no bigint, pattern_id bigint, match string, shipped_at timestamp_ntz, host string, log_date date"
+ALERT_SCHEMA = "file_path string, line_no bigint, pattern_id bigint, match string, shipped_at timestamp_ntz, copy_hash long, log_date date"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -112,11 +112,11 @@ def streaming_pattern_alerts(spark: SparkSession, folder: str, root: str | None
         added = ingest.merge_lines(session, batch, root, batch_name(batch_id))
         lines = read_commits(session, ingest.lines_path(root), ingest.STORED_SCHEMA, [added]).where(F.col("is_parsed"))
         found = patterns.pattern_matches(lines, pattern_set)
-        commit(found.select("file_path", "line_no", "pattern_id", "match", "shipped_at", "host", "log_date"), path, batch_name(batch_id))
+        commit(found.select("file_path", "line_no", "pattern_id", "match", "shipped_at", "copy_hash", "log_date"), path, batch_name(batch_id))
 
     run_stream(table_stream(spark, folder, "log_lines", max_files), root, "alerts", on_batch)
-    current = ingest.read_lines(spark, root).select("file_path", "line_no", "shipped_at", "host")
-    alerts = read_commits(spark, path, ALERT_SCHEMA).join(current, ["file_path", "line_no", "shipped_at", "host"], "left_semi")
+    copy = ["file_path", "line_no", "shipped_at", "copy_hash"]
+    alerts = read_commits(spark, path, ALERT_SCHEMA).join(ingest.read_lines(spark, root).select(*copy), copy, "left_semi")
     return alerts.select("file_path", "line_no", "pattern_id", "match")
 
 
