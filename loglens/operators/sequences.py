@@ -15,12 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.clock import at_clock
+from loglens.functions.clock import at_clock, clock_of
 from loglens.functions.layout import is_blank
 from loglens.operators.aggregates import ERROR
 from loglens.session import materialize
 
 MICROS_PER_SECOND = 1_000_000
+# The first word of a trace line, if it names an exception class.
+EXCEPTION_LINE = r"^[ \t]*(?:Caused by: )?([A-Za-z0-9_$.]*(?:Exception|Error))(?::|\z)"
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
@@ -84,21 +86,35 @@ def error_burst_sessions(logs: DataFrame, gap_seconds: int = 5, min_lines: int =
     return bursts.where(F.col("n_errors") >= min_lines).select("host", "start_ts", "end_ts", "n_errors")
 
 
-def resolve_line_timestamps(logs: DataFrame, slice_lines: int = 100_000) -> DataFrame:
-    """Full timestamp of each dated line, rolling lines written after midnight.
+def resolve_line_timestamps(logs: DataFrame, slice_lines: int = 100_000, keep: Sequence[str] = ()) -> DataFrame:
+    """Full timestamp of each dated line, rolling lines written after midnight; ``keep`` names further columns to return.
 
     A line whose file has an earlier line (smaller line_no) with a clock
     time more than 12 hours later was written just after midnight into the
     previous day's file, so it gets the next day.
     """
     dated = materialize(logs.where(F.col("log_date").isNotNull()).select(
-        "file_path", "line_no", "log_date", "time",
+        "file_path", "line_no", "log_date", "time", *keep,
         (instant_micros(F.lit("1970-01-01").cast("date"), F.col("time")) / 1000).cast("bigint").alias("_ms"),
     ))
     with_prev = preceding_max(dated, ["file_path"], "line_no", "_ms", "_prev_ms", slice_lines)
     rolled = F.col("_prev_ms") - F.col("_ms") > 12 * 3_600_000
     day = F.when(rolled, F.date_add(F.col("log_date"), 1)).otherwise(F.col("log_date"))
-    return with_prev.select("file_path", "line_no", at_clock(day, F.col("time")).alias("event_ts"))
+    return with_prev.select("file_path", "line_no", at_clock(day, F.col("time")).alias("event_ts"), *keep)
+
+
+def host_silences(logs: DataFrame, minutes: int = 60, slice_hours: int = 24) -> DataFrame:
+    """Times of more than ``minutes`` in which a host logged nothing, over all its files and days.
+
+    Only distinct instants are compared, each with the host's one before it.
+    """
+    instants = materialize(resolve_line_timestamps(logs, keep=["host"]).select("host", "event_ts").distinct())
+    instants = instants.withColumn("_us", instant_micros(F.to_date("event_ts"), clock_of(F.col("event_ts"))))
+    spaced = preceding_max(instants, ["host"], "_us", "_us", "_before", slice_hours * 3600 * MICROS_PER_SECOND)
+    silent = F.col("_us") - F.col("_before")
+    since = F.col("event_ts") - F.make_dt_interval(secs=(silent / MICROS_PER_SECOND).cast("decimal(18,6)"))
+    return spaced.where(silent > minutes * 60 * MICROS_PER_SECOND).select(
+        "host", since.alias("silent_from"), F.col("event_ts").alias("silent_until"), (silent / MICROS_PER_SECOND).alias("silent_s"))
 
 
 def lines_before_errors(logs: DataFrame, n: int = 5, slice_lines: int = 100_000) -> DataFrame:
@@ -130,16 +146,17 @@ def lines_before_errors(logs: DataFrame, n: int = 5, slice_lines: int = 100_000)
                         F.col("line_no").alias("before_line_no"), F.col("level").alias("before_level"), F.col("message").alias("before_message"))
 
 
-def stack_trace_attachment(status: DataFrame, slice_lines: int = 100_000) -> DataFrame:
+def stack_trace_attachment(status: DataFrame, slice_lines: int = 100_000, keep: Sequence[str] = ()) -> DataFrame:
     """Attach continuation lines (non-blank, unparsed) to the preceding record.
 
     ``status`` is the table of all resolved lines with ``is_parsed`` (see
     :func:`loglens.sources.shipped.parsed_status`).  A continuation belongs
     to the parsed line with the largest smaller line_no in its file; those
-    before a file's first parsed line are dropped.
+    before a file's first parsed line are dropped.  ``keep`` names further
+    columns of the record to return.
     """
     rows = materialize(status.where(F.col("is_parsed") | ~is_blank(F.col("line"))).select(
-        "file_path", "line_no", F.when(~F.col("is_parsed"), F.col("line")).alias("line"), "level", "is_parsed",
+        "file_path", "line_no", F.when(~F.col("is_parsed"), F.col("line")).alias("line"), "level", "is_parsed", *keep,
         F.when(F.col("is_parsed"), F.col("line_no")).alias("_parsed_no"),
     ))
     anchored = preceding_max(rows, ["file_path"], "line_no", "_parsed_no", "_anchor", slice_lines, inclusive=True)
@@ -149,7 +166,48 @@ def stack_trace_attachment(status: DataFrame, slice_lines: int = 100_000) -> Dat
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]),
                      "\n").alias("trace"),
     )
-    records = rows.where(F.col("is_parsed")).select("file_path", "line_no", "level")
+    records = rows.where(F.col("is_parsed")).select("file_path", "line_no", "level", *keep)
     return records.join(traces, ["file_path", "line_no"], "inner").select(
-        "file_path", "line_no", "level", "n_continuation", "trace"
+        "file_path", "line_no", "level", "n_continuation", "trace", *keep
     )
+
+
+def exception_type_counts(status: DataFrame) -> DataFrame:
+    """Exception classes named in stack traces, ranked per logger and day by how many traces name them.
+
+    A class stands at the start of a trace line, after ``Caused by:`` if that
+    is there, and before a colon or the end of the line.  Each trace counts
+    once for a class.
+    """
+    traces = stack_trace_attachment(status, keep=["logger", "log_date"])
+    names = F.transform(F.split("trace", "\n"), lambda line: F.regexp_extract(line, EXCEPTION_LINE, 1))
+    named = traces.select("logger", "log_date", F.explode(F.array_distinct(F.filter(names, lambda name: name != ""))).alias("exception"))
+    counts = named.groupBy("logger", "log_date", "exception").agg(F.count(F.lit(1)).alias("n_traces"))
+    order = Window.partitionBy("logger", "log_date").orderBy(F.desc("n_traces"), F.asc("exception"))
+    return counts.withColumn("rank", F.row_number().over(order))
+
+
+def merged_timeline(status: DataFrame) -> DataFrame:
+    """The dated lines of all hosts in one order per day, each with the stack trace that follows it.
+
+    Returns ``day, position, event_ts, host, file_path, line_no, text``.  Lines
+    are ordered by time, then host, file and line number.  They are sorted once
+    in ranges; a line's position is its place in its range plus the lines of its
+    day in earlier ranges, so that no task needs a whole day.  Partitions
+    follow each other in this order.
+    """
+    key = ["file_path", "line_no"]
+    logs = status.where(F.col("is_parsed"))
+    traces = stack_trace_attachment(status).select(*key, "trace")
+    lines = resolve_line_timestamps(logs).join(logs.select(*key, "host", "line"), key).join(traces, key, "left")
+    lines = lines.select(F.to_date("event_ts").alias("day"), "event_ts", "host", *key, F.concat_ws("\n", "line", "trace").alias("text"))
+    order = ["day", "event_ts", "host", *key]
+    placed = materialize(lines.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()))
+    # The id holds the number of the range above its lowest 33 bits.
+    placed = placed.withColumn("_range", F.shiftright("_place", 33))
+    sizes = placed.groupBy("day", "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("day").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = sizes.select("day", "_range", (F.coalesce(earlier, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # A row for each day and range: at most as many as there are days and partitions together.
+    numbered = placed.join(F.broadcast(shifts), ["day", "_range"])
+    return numbered.select("day", (F.col("_place") + F.col("_shift")).alias("position"), "event_ts", "host", *key, "text")

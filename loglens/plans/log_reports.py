@@ -167,6 +167,16 @@ def host_error_share_trend(spark: SparkSession, folder: str) -> DataFrame:
     return aggregates.host_error_share_trend(read_logs(spark, folder))
 
 
+def host_silences(spark: SparkSession, folder: str, minutes: int = 60) -> DataFrame:
+    """Times when a host logged nothing for over an hour."""
+    return sequences.host_silences(read_logs(spark, folder), minutes)
+
+
+def exception_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exception classes in stack traces, ranked per logger and day."""
+    return sequences.exception_type_counts(parsed_status(shipped_rows(spark, folder)))
+
+
 def malformed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that does not parse, with the reason."""
     return records.malformed_lines(parsed_status(shipped_rows(spark, folder)))

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import os
+import re
+import tempfile
 from collections import defaultdict
 
 import pytest
 from compare import rows_of, spark_rows
 
 from loglens.operators import aggregates, sequences
-from loglens.plans import log_reports
+from loglens.plans import log_reports, report_files
 from loglens.sources.shipped import read_logs
 
 
@@ -75,6 +77,63 @@ def test_timestamps_after_midnight(logs, rows):
     assert spark_rows(sequences.resolve_line_timestamps(logs, slice_lines=7)) == rows_of(want)
 
 
+def test_silences(logs, rows):
+    stamps = {(r.file_path, r.line_no): r.event_ts for r in sequences.resolve_line_timestamps(logs).collect()}
+    hosts = defaultdict(set)
+    for r in rows:
+        if r.log_date:
+            hosts[r.host].add(stamps[r.file_path, r.line_no])
+    want = []
+    for host, times in hosts.items():
+        times = sorted(times)
+        want += [(host, a, b, (b - a).total_seconds()) for a, b in zip(times, times[1:]) if b - a > dt.timedelta(minutes=60)]
+    assert want and spark_rows(sequences.host_silences(logs, slice_hours=5)) == rows_of(want)
+
+
+@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+def folder(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
+def test_exception_types(spark, folder):
+    status = {(r.file_path, r.line_no): r for r in log_reports.parse_logs_with_status(spark, folder).collect()}
+    counts = defaultdict(lambda: defaultdict(int))
+    for t in log_reports.stack_trace_attachment(spark, folder).collect():
+        record, names = status[t.file_path, t.line_no], set()
+        for line in t.trace.split("\n"):
+            text = line.lstrip(" \t").removeprefix("Caused by: ")
+            name = re.match("[A-Za-z0-9_$.]*", text)[0]
+            if name.endswith(("Exception", "Error")) and text[len(name):][:1] in ("", ":"):
+                names.add(name)
+        for name in names:
+            counts[record.logger, record.log_date][name] += 1
+    want = []
+    for group, found in counts.items():
+        want += [(*group, name, n, k) for k, (name, n) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0])), 1)]
+    assert want and spark_rows(log_reports.exception_type_counts(spark, folder)) == rows_of(want)
+
+
+def test_merged_timeline(spark, folder):
+    out = tempfile.mkdtemp(prefix="loglens-timeline-") + "/days"
+    found = report_files.merge_host_timelines(spark, folder, out).collect()
+    lines = {(r.file_path, r.line_no): r.line for r in log_reports.parse_logs_with_status(spark, folder).collect()}
+    traces = {(r.file_path, r.line_no): r.trace for r in log_reports.stack_trace_attachment(spark, folder).collect()}
+    stamps = {(r.file_path, r.line_no): r.event_ts for r in log_reports.resolve_line_timestamps(spark, folder).collect()}
+    days = defaultdict(list)
+    for r in found:
+        key = r.file_path, r.line_no
+        assert r.text == lines[key] + ("\n" + traces[key] if key in traces else "")
+        assert r.event_ts == stamps.pop(key) and r.day == r.event_ts.date()
+        days[r.day].append(r)
+    assert not stamps
+    for day, merged in days.items():
+        merged.sort(key=lambda r: (r.event_ts, r.host, r.file_path, r.line_no))
+        assert [r.position for r in merged] == list(range(1, len(merged) + 1))
+        parts = sorted(name for name in os.listdir(f"{out}/day={day}") if name.startswith("part-"))
+        text = "".join(open(f"{out}/day={day}/{name}", encoding="utf-8", newline="").read() for name in parts)
+        assert text == "".join(f"{r.host} {r.text}\n" for r in merged)
+
+
 @pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 def test_stack_traces(spark, data_dir, tables):
     folder = os.path.join(data_dir, tables)
