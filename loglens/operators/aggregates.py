@@ -12,15 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.clock import interval_start, minute_label
 from loglens.functions.layout import PLANTED_PATTERN
+from loglens.session import materialize
 
 ERROR = "ERROR"
 
 
+def message_kind() -> Column:
+    """A message with each number masked by ``#``."""
+    return F.regexp_replace("message", "[0-9]+", "#")
+
+
 def filter_level(logs: DataFrame, level: str = ERROR) -> DataFrame:
     """Rows whose level equals ``level`` exactly (case-sensitive)."""
     return logs.where(F.col("level") == level)
@@ -143,6 +149,28 @@ def host_error_share_trend(logs: DataFrame, days: int = 7) -> DataFrame:
                         (F.sum("n_errors").over(earlier) / F.sum("n_lines").over(earlier)).alias("baseline_share"))
 
 
+def message_templates(logs: DataFrame, support: float | None = None) -> DataFrame:
+    """Texts behind the messages, with ``<*>`` for words that vary: ``template``, ``n`` lines and ``n_errors``.
+
+    A word is fixed at a place if at least ``support`` messages have it there;
+    by default one in 2,000, and 10 at least.  Templates of fewer lines form one
+    row without a template.  Equal messages are counted first, so a frequent
+    one is taken apart once.
+    """
+    messages = materialize(logs.groupBy("message").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == ERROR).alias("n_errors")).withColumn("_id", F.monotonically_increasing_id()))
+    least = support or max(10, (messages.agg(F.sum("n")).first()[0] or 0) / 2000)
+    words = messages.select("_id", "n", "n_errors", F.posexplode(F.split("message", " ", -1)).alias("_place", "_word"))
+    fixed = words.groupBy("_place", "_word").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least).select("_place", "_word", F.lit(True).alias("_fixed"))
+    # By default each place has at most 2,000 fixed words, few enough for every task.
+    shown = words.join(fixed if support else F.broadcast(fixed), ["_place", "_word"], "left").select(
+        "_id", "n", "n_errors", F.struct("_place", F.when(F.col("_fixed"), F.col("_word")).otherwise("<*>").alias("text")).alias("_shown"))
+    texts = shown.groupBy("_id", "n", "n_errors").agg(F.array_join(F.sort_array(F.collect_list("_shown"))["text"], " ").alias("template"))
+    templates = texts.groupBy("template").agg(F.sum("n").alias("n"), F.sum("n_errors").alias("n_errors"))
+    named = templates.withColumn("template", F.when(F.col("n") >= least, F.col("template")))
+    return named.groupBy("template").agg(F.sum("n").alias("n"), F.sum("n_errors").alias("n_errors"))
+
+
 def message_length_stats_by_level(logs: DataFrame) -> DataFrame:
     """Count, min, max and mean message length (code points) per level."""
     length = F.length("message")

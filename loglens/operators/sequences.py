@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.clock import at_clock, clock_of
 from loglens.functions.layout import is_blank
-from loglens.operators.aggregates import ERROR
+from loglens.operators.aggregates import ERROR, message_kind
 from loglens.session import materialize
 
 MICROS_PER_SECOND = 1_000_000
@@ -30,14 +30,15 @@ def preceding_max(df: DataFrame, partition: Sequence[str], order: str, value: st
                   slice_width: int, inclusive: bool = False) -> DataFrame:
     """Add ``out``: max of ``value`` over earlier rows of the same partition.
 
-    Rows are ordered by the numeric column ``order``.  ``inclusive`` also
-    counts the current row.  Nulls are ignored; ``out`` is null when no
-    earlier row has a value.
+    Rows are ordered by the whole-number column ``order``.  ``inclusive`` also
+    counts the current row and all rows of the same place in this order, so
+    the result never depends on how equal rows are sorted.  Nulls are ignored;
+    ``out`` is null when no earlier row has a value.
     """
     keys = list(partition)
     sliced = df.withColumn("_slice", F.floor(F.col(order) / F.lit(slice_width)).cast("bigint"))
     frame_end = Window.currentRow if inclusive else -1
-    within = Window.partitionBy(*keys, "_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    within = Window.partitionBy(*keys, "_slice").orderBy(order).rangeBetween(Window.unboundedPreceding, frame_end)
     per_slice = sliced.groupBy(*keys, "_slice").agg(F.max(value).alias("_slice_max"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_slice.select(*keys, "_slice", F.max("_slice_max").over(earlier).alias("_carry"))
@@ -57,21 +58,19 @@ def instant_micros(log_date: Column, time: Column) -> Column:
     return days * MICROS_PER_DAY + ms_of_day * 1000
 
 
-def error_burst_sessions(logs: DataFrame, gap_seconds: int = 5, min_lines: int = 3,
-                         slice_seconds: int = 3600) -> DataFrame:
-    """Per host, ERROR lines grouped into bursts split by gaps over ``gap_seconds``.
+def errors_by_burst(logs: DataFrame, gap_seconds: int, slice_seconds: int, keep: Sequence[Column] = ()) -> DataFrame:
+    """Dated ERROR lines with ``_burst``, the start of the burst of their host that they belong to, in microseconds.
 
     A burst starts at a line whose gap to the host's previous ERROR line
     exceeds the limit.  Each line's burst is identified by the latest start
     at or before it, a running maximum; equal instants share a burst.
-    Bursts with at least ``min_lines`` lines are returned.
     """
     # ERROR lines are a small share of all lines; writing them once keeps
     # the two running-value passes from recomputing the scan and parse.
     errors = materialize(
         logs.where((F.col("level") == ERROR) & F.col("log_date").isNotNull())
         .select("host", at_clock(F.col("log_date"), F.col("time")).alias("ts"),
-                instant_micros(F.col("log_date"), F.col("time")).alias("us"))
+                instant_micros(F.col("log_date"), F.col("time")).alias("us"), *keep)
     )
     slice_width = slice_seconds * MICROS_PER_SECOND
     with_prev = preceding_max(errors, ["host"], "us", "us", "_prev", slice_width)
@@ -79,13 +78,47 @@ def error_burst_sessions(logs: DataFrame, gap_seconds: int = 5, min_lines: int =
         "_start",
         F.when(F.col("_prev").isNull() | (F.col("us") - F.col("_prev") > gap_seconds * MICROS_PER_SECOND), F.col("us")),
     ).drop("_prev")
-    labelled = preceding_max(starts, ["host"], "us", "_start", "_burst", slice_width, inclusive=True)
-    bursts = labelled.groupBy("host", "_burst").agg(
+    return preceding_max(starts, ["host"], "us", "_start", "_burst", slice_width, inclusive=True)
+
+
+def error_burst_sessions(logs: DataFrame, gap_seconds: int = 5, min_lines: int = 3,
+                         slice_seconds: int = 3600) -> DataFrame:
+    """Per host, ERROR lines grouped into bursts split by gaps over ``gap_seconds``.
+
+    Bursts with at least ``min_lines`` lines are returned.
+    """
+    bursts = errors_by_burst(logs, gap_seconds, slice_seconds).groupBy("host", "_burst").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_errors")
     )
     return bursts.where(F.col("n_errors") >= min_lines).select("host", "start_ts", "end_ts", "n_errors")
 
 
+def incident_report(logs: DataFrame, seconds: int = 60, gap_seconds: int = 5, min_lines: int = 3, slice_seconds: int = 3600) -> DataFrame:
+    """Outages across hosts: ERROR bursts whose times overlap or lie at most ``seconds`` apart, joined into incidents.
+
+    An incident starts with a burst that begins later than ``seconds`` after
+    the end of all earlier ones, on whatever host.  Lines are summed by burst
+    and kind of message (numbers masked) first; only these sums are compared.
+    """
+    lines = errors_by_burst(logs, gap_seconds, slice_seconds, [message_kind().alias("_kind")])
+    kinds = materialize(lines.groupBy("host", "_burst", "_kind").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_from"), F.max("ts").alias("_to"), F.max("us").alias("_end")))
+    bursts = kinds.groupBy("host", "_burst").agg(
+        F.sum("_n").alias("_n"), F.min("_from").alias("_from"), F.max("_to").alias("_to"), F.max("_end").alias("_end")).where(F.col("_n") >= min_lines)
+    slice_width = slice_seconds * MICROS_PER_SECOND
+    with_prev = preceding_max(materialize(bursts), [], "_burst", "_end", "_before", slice_width)
+    first = F.col("_before").isNull() | (F.col("_burst") - F.col("_before") > seconds * MICROS_PER_SECOND)
+    starts = materialize(with_prev.withColumn("_start", F.when(first, F.col("_burst"))).drop("_before"))
+    placed = materialize(preceding_max(starts, [], "_burst", "_start", "_incident", slice_width, inclusive=True))
+    incidents = placed.groupBy("_incident").agg(
+        F.min("_from").alias("start_ts"), F.max("_to").alias("end_ts"), F.count_distinct("host").alias("n_hosts"),
+        F.sum("_n").alias("n_errors"), F.min_by("host", F.struct("_burst", "host")).alias("first_host"))
+    shares = kinds.select("host", "_burst", "_kind", "_n").join(placed.select("host", "_burst", "_incident"), ["host", "_burst"])
+    shares = shares.groupBy("_incident", "_kind").agg(F.sum("_n").alias("_n"))
+    main = shares.groupBy("_incident").agg(F.min_by("_kind", F.struct(-F.col("_n"), "_kind")).alias("main_kind"))
+    return incidents.join(main, "_incident").drop("_incident")
+
+
 def resolve_line_timestamps(logs: DataFrame, slice_lines: int = 100_000, keep: Sequence[str] = ()) -> DataFrame:
     """Full timestamp of each dated line, rolling lines written after midnight; ``keep`` names further columns to return.
 

@@ -172,6 +172,16 @@ def host_silences(spark: SparkSession, folder: str, minutes: int = 60) -> DataFr
     return sequences.host_silences(read_logs(spark, folder), minutes)
 
 
+def incident_report(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
+    """Outages across hosts, joined from ERROR bursts that happen together."""
+    return sequences.incident_report(read_logs(spark, folder), seconds)
+
+
+def message_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The templates that log messages follow, and how many lines each has."""
+    return aggregates.message_templates(read_logs(spark, folder))
+
+
 def exception_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exception classes in stack traces, ranked per logger and day."""
     return sequences.exception_type_counts(parsed_status(shipped_rows(spark, folder)))
@@ -271,6 +281,6 @@ def quarantine_reasons_by_host_day(spark: SparkSession, folder: str) -> DataFram
 def error_message_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Kinds of ERROR messages, numbers masked by ``#``: how often, on how many hosts and on which days each occurs."""
     errors = aggregates.filter_level(read_logs(spark, folder))
-    return errors.groupBy(F.regexp_replace("message", "[0-9]+", "#").alias("kind")).agg(
+    return errors.groupBy(aggregates.message_kind().alias("kind")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.countDistinct("host").alias("n_hosts"),
         F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date"))

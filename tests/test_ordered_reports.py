@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import re
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from compare import rows_of, spark_rows
@@ -65,6 +65,41 @@ def test_error_bursts(logs, rows):
     assert spark_rows(sequences.error_burst_sessions(logs, slice_seconds=60)) == rows_of(want)
 
 
+def test_incidents(logs, rows):
+    bursts = sorted(sequences.error_burst_sessions(logs).collect(), key=lambda b: (b.start_ts, b.host))
+    assert bursts
+    incidents = []
+    for burst in bursts:
+        if incidents and burst.start_ts - max(b.end_ts for b in incidents[-1]) <= dt.timedelta(seconds=3600):
+            incidents[-1].append(burst)
+        else:
+            incidents.append([burst])
+    errors = [(r.host, dt.datetime.combine(r.log_date, dt.time.fromisoformat(r.time)), r.message) for r in rows if r.level == "ERROR" and r.log_date]
+    want = []
+    for group in incidents:
+        kinds = Counter(re.sub("[0-9]+", "#", m) for b in group for host, at, m in errors if host == b.host and b.start_ts <= at <= b.end_ts)
+        main = min(kinds, key=lambda kind: (-kinds[kind], kind.encode()))
+        want.append((group[0].start_ts, max(b.end_ts for b in group), len({b.host for b in group}), sum(b.n_errors for b in group), group[0].host, main))
+    assert spark_rows(sequences.incident_report(logs, seconds=3600)) == rows_of(want)
+
+
+@pytest.mark.parametrize("support", [None, 40])
+def test_templates(logs, rows, support):
+    least = support or max(10, len(rows) / 2000)
+    words = Counter(place for r in rows for place in enumerate(r.message.split(" ")))
+    counts = defaultdict(lambda: [0, 0])
+    for r in rows:
+        template = " ".join(w if words[k, w] >= least else "<*>" for k, w in enumerate(r.message.split(" ")))
+        counts[template][0] += 1
+        counts[template][1] += r.level == "ERROR"
+    want = defaultdict(lambda: [0, 0])
+    for template, (n, errors) in counts.items():
+        kept = want[template if n >= least else None]
+        kept[0] += n
+        kept[1] += errors
+    assert len(want) > 1 and spark_rows(aggregates.message_templates(logs, support)) == rows_of([(k, *v) for k, v in want.items()])
+
+
 def test_timestamps_after_midnight(logs, rows):
     want, latest = [], {}
     for r in rows:
