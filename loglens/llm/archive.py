@@ -9,16 +9,20 @@ Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Payloads below this many bytes are stored with each page's own record, as a revisit would not be shorter.
 LEAST_SHARED_BYTES = 100
 CRLF = "\r\n"
+#: Says of a revisit that its payload equals that of the record it refers to, and is left out.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def record_header(record_type: Column, page: Column, url: Column, refers_to: Column, digest: Column, size: Column) -> Column:
-    """Header text of a record, up to and with the blank line before its payload."""
+def record_header(record_type: Column, page: Column, url: Column, refers_to: Column, digest: Column, size: Column, written: dt.datetime) -> Column:
+    """Header text of a record, up to and with the blank line before its content; a revisit has none."""
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit(CRLF))
@@ -32,18 +36,22 @@ def record_header(record_type: Column, page: Column, url: Column, refers_to: Col
         F.lit(f"WARC/1.1{CRLF}"),
         line("WARC-Type", record_type),
         line("WARC-Record-ID", F.coalesce(identifier(page), F.lit("<urn:page:>"))),
+        line("WARC-Date", F.lit(f"{written.astimezone(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}")),
         line("WARC-Target-URI", uri),
-        F.coalesce(line("WARC-Refers-To", identifier(refers_to)), F.lit("")),
+        F.coalesce(F.concat(line("WARC-Refers-To", identifier(refers_to)), line("WARC-Profile", F.lit(SAME_PAYLOAD))), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
-        line("Content-Length", size.cast("string")),
+        line("Content-Length", F.when(refers_to.isNull(), size).otherwise(0).cast("string")),
         F.lit(CRLF),
     )
 
 
-def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html") -> None:
+def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html",
+                  written: dt.datetime | None = None) -> None:
     """Write ``<folder>/headers`` and ``<folder>/payloads``; both must not exist yet.
 
+    ``written`` becomes the date of all records; by default it is the time of the call.
+
     Of the pages with equal payloads of at least ``LEAST_SHARED_BYTES`` bytes,
     the one with the smallest id is a ``response`` and the others are
     ``revisit`` records that refer to it.  Pages with smaller payloads are all
@@ -63,7 +71,8 @@ def write_archive(pages: DataFrame, folder: str, id_column: str = "page_id", url
     refers_to = F.when(shared & (F.col("first") != F.col("page")), F.col("first"))
     record_type = F.when(refers_to.isNull(), "response").otherwise("revisit")
     records = narrow.join(copies, "digest", "left").withColumns({"record_type": record_type, "refers_to": refers_to})
-    header = record_header(F.col("record_type"), F.col("page"), F.col("url"), F.col("refers_to"), F.col("digest"), F.col("size"))
+    header = record_header(F.col("record_type"), F.col("page"), F.col("url"), F.col("refers_to"), F.col("digest"), F.col("size"),
+                           written or dt.datetime.now(dt.timezone.utc))
     records.select("page", "digest", header.cast("binary").alias("header")).write.parquet(f"{folder}/headers")
 
     # Only the first page of each repeated payload, and every page whose payload stands alone, stores its bytes.
@@ -103,6 +112,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_warc(records: DataFrame, folder: str) -> None:
-    """Write records from ``read_archive`` as plain WARC files, each record followed by two line breaks."""
-    record = F.concat(F.col("header"), F.col("payload")).cast("string")
+    """Write records from ``read_archive`` as plain WARC files, each record followed by two line breaks.
+
+    Revisits have no content: readers find it in the record that they refer to.
+    """
+    content = F.when(F.col("record_type") == "response", F.col("payload")).otherwise(F.lit("").cast("binary"))
+    record = F.concat(F.col("header"), content).cast("string")
     records.select(record.alias("value")).write.option("lineSep", CRLF * 2).text(folder)

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -157,10 +158,20 @@ def test_archive_gives_back_every_page(spark, table):
         assert r.payload_digest == hashlib.sha256(payload).hexdigest() and r.payload_bytes == len(payload)
         revisit = len(payload) >= 100 and first[payload.decode()] != r.page_id
         assert (r.record_type, r.refers_to) == (("revisit", first[payload.decode()]) if revisit else ("response", None))
-        assert f"Content-Length: {len(payload)}\r\n".encode() in bytes(r.header) and bytes(r.header).endswith(b"\r\n\r\n")
+        assert f"Content-Length: {0 if revisit else len(payload)}\r\n".encode() in bytes(r.header) and bytes(r.header).endswith(b"\r\n\r\n")
+        names = {line.split(":")[0] for line in bytes(r.header).decode().split("\r\n")[1:-2]}
+        assert {"WARC-Type", "WARC-Record-ID", "WARC-Date", "Content-Length"} <= names and revisit == ("WARC-Profile" in names)
     archive.export_warc(found, folder + "/warc")
     data = b"".join(r.content for r in spark.read.format("binaryFile").load(folder + "/warc/part-*").collect())
-    assert data.count(b"WARC/1.1\r\n") == len(pages)
+    # Whoever reads the files by their headers alone meets every record in turn.
+    at = n = 0
+    while at < len(data):
+        header, end = data[at:].split(b"\r\n\r\n")[0], data.index(b"\r\n\r\n", at) + 4
+        assert header.startswith(b"WARC/1.1\r\n")
+        at = end + int(re.search(rb"Content-Length: (\d+)", header)[1]) + 4
+        assert data[at - 4:at] == b"\r\n\r\n"
+        n += 1
+    assert n == len(pages)
 
 
 def test_archive_keeps_every_payload_of_a_repeated_id(spark, table):
