@@ -71,12 +71,20 @@ class WordEncoder:
             begins.append(at)
         return np.concatenate(parts), np.array(begins)
 
-    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The flat text, starts and ends of its words, and each word's text number."""
+    def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+        """The flat text, starts and ends of its words, and each word's text number.
+
+        Texts with characters that Python doesn't know can't be parted into
+        words here.  They come last, by number, with the library's token ids.
+        """
         flat, begins = self.flat_text(texts)
+        newer = np.unique(np.searchsorted(begins, np.flatnonzero(ragged.unassigned()[flat]), side="right") - 1).tolist()
+        if newer:
+            whole = {i: np.array(library(self.path).encode(texts[i], add_special_tokens=False).ids, np.int32) for i in newer}
+            return *self.words(["" if i in whole else t for i, t in enumerate(texts)])[:4], whole
         starts, ends = ragged.runs(ragged.character_kinds()[flat], single=(ragged.NUMBER, ragged.MARKER))
         starts, ends = contractions(flat, starts, ends)
-        return flat, starts, ends, np.searchsorted(begins, starts, side="right") - 1
+        return flat, starts, ends, np.searchsorted(begins, starts, side="right") - 1, {}
 
     def lookup(self, flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each word, its place among the remembered words; new words are encoded first."""
@@ -167,20 +175,28 @@ class WordEncoder:
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
-        flat, starts, ends, text = self.words(texts)
-        if not len(starts):
-            return np.zeros(len(texts), np.int64)
-        at = self.lookup(flat, starts, ends)
-        return np.bincount(text, weights=self.sizes[at], minlength=len(texts)).astype(np.int64)
+        flat, starts, ends, text, whole = self.words(texts)
+        counts = np.zeros(len(texts), np.int64)
+        if len(starts):
+            at = self.lookup(flat, starts, ends)
+            counts = np.bincount(text, weights=self.sizes[at], minlength=len(texts)).astype(np.int64)
+        for i, ids in whole.items():
+            counts[i] = len(ids)
+        return counts
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in one array, and the number of tokens of each text."""
-        flat, starts, ends, text = self.words(texts)
-        if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        at = self.lookup(flat, starts, ends)
-        ids = self.pool[ragged.expand(self.begins[at], self.sizes[at])]
-        return ids, np.bincount(text, weights=self.sizes[at], minlength=len(texts)).astype(np.int64)
+        flat, starts, ends, text, whole = self.words(texts)
+        ids, counts = np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+        if len(starts):
+            at = self.lookup(flat, starts, ends)
+            ids = self.pool[ragged.expand(self.begins[at], self.sizes[at])]
+            counts = np.bincount(text, weights=self.sizes[at], minlength=len(texts)).astype(np.int64)
+        if whole:
+            parts = np.split(ids, np.cumsum(counts)[:-1])
+            parts = [whole.get(i, part) for i, part in enumerate(parts)]
+            ids, counts = np.concatenate(parts), np.array([len(part) for part in parts])
+        return ids, counts
 
 
 def normal(text: str) -> str:

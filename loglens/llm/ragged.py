@@ -63,6 +63,12 @@ def character_kinds() -> np.ndarray:
     return np.append(table, np.full(16, MARKER, np.uint8))
 
 
+@lru_cache(maxsize=1)
+def unassigned() -> np.ndarray:
+    """Marks code points that Python's Unicode tables don't know; newer tables may call them letters or digits."""
+    return np.fromiter((c < FIRST_MARKER and unicodedata.category(chr(c)) == "Cn" for c in range(FIRST_MARKER + 16)), bool, FIRST_MARKER + 16)
+
+
 def runs(kind: np.ndarray, single: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of one kind other than white space; kinds in ``single`` never form runs."""
     cut = np.empty(len(kind) + 1, bool)

@@ -36,6 +36,17 @@ def test_ids_equal_the_library(library):
         assert own.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_every_character_is_parted_as_in_the_library(library):
+    # All of the first three planes but surrogates and private use, whatever Unicode version Python has.
+    every = [c for c in range(0x30000) if not 0xD800 <= c < 0xF900]
+    mixed = [f"a{chr(c)}b {chr(c)} 1{chr(c)}2" for c in every]
+    encoder, want = bpe.WordEncoder(PATH), [e.ids for e in library.encode_batch(mixed, add_special_tokens=False)]
+    for first in range(0, len(mixed), 10_000):
+        ids, counts = encoder.encode(mixed[first:first + 10_000])
+        assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == want[first:first + 10_000]
+        assert encoder.count(mixed[first:first + 10_000]).tolist() == counts.tolist()
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
     whole = bpe.WordEncoder(PATH).count(texts())
     monkeypatch.setattr(bpe, "REMEMBERED", 5)
