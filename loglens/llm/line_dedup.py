@@ -8,8 +8,8 @@ of a line of nearly equal length can stand.  Pairs that meet are verified by
 an edit distance computed in a band around the diagonal.
 
 Segments that many lines share say little.  Lines that meet in one of those
-must also have a rare three-character piece in common and nearly the same
-pairs of neighbouring characters, as any two lines within d edits do.
+must also have a rare word in common and nearly the same pairs of neighbouring
+characters, as any two lines within d edits do.
 """
 
 from __future__ import annotations
@@ -21,74 +21,82 @@ from loglens.llm.joins import join_narrow
 from loglens.session import work_path
 
 LINE_BREAK = "\n"
-#: Segments of about so many lines and more are crowds, as seen in one of ``CROWD_SHARE`` lines.
-CROWD, CROWD_SHARE = 16, 4
-GRAM_BUCKETS = 1 << 16
+#: Segments of so many lines and more are crowds.
+CROWD = 16
+WORD_BUCKETS = 1 << 16
+#: Scripts that put no space between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: A run of letters and digits, or a single character of those scripts.
+WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 #: Two words with a space between them, or five characters of a script that puts none.
-WORDS = r"[\p{L}\p{N}][^\p{L}\p{N}]*[\s\p{Z}][^\p{L}\p{N}]*[\p{L}\p{N}]|[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{5}"
+WORDS = r"[\p{L}\p{N}][^\p{L}\p{N}]*[\s\p{Z}][^\p{L}\p{N}]*[\p{L}\p{N}]|[" + UNSPACED + "]{5}"
 
 
-def _segment(length: Column, index: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of a segment of a line of this length; the last segments take what is left over."""
-    parts = edits + 1
-    size, over = (length / parts).cast("int"), length % parts
-    longer = F.greatest(F.lit(0), over - (parts - index))
-    return size * index + longer, size + (F.lit(parts - index) <= over).cast("int")
-
+def own_places(edits: int) -> list[tuple[int, int, int]]:
+    """Where a line is indexed: at each of its own segments.  See ``postings``."""
+    return [(0, segment, 0) for segment in range(edits + 1)]
 
-def _piece(line: Column, target: Column, index: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(F.lit(index), target, line.substr(start + 1, size))
 
+def places(edits: int) -> list[tuple[int, int, int]]:
+    """Where a line looks for segments of lines of its length and up to ``edits`` characters shorter; its own are among them.
 
-def segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Index entries of a line: its own segments, each with the line's length and the segment's number."""
-    return F.array(*[_piece(line, length, i, *_segment(length, i, edits)) for i in range(edits + 1)])
+    Before a segment that stands unchanged there are as few edits as its number
+    and after it as few as segments follow it, which leaves a few offsets.
+    """
+    return [
+        (shorter, segment, offset)
+        for shorter in range(edits + 1)
+        for segment in range(edits + 1)
+        for offset in range(max(-segment, shorter - (edits - segment)), min(segment, shorter + edits - segment) + 1)
+    ]
 
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Look-ups of a line among lines of its length and up to ``edits`` characters shorter.
+def postings(lines: DataFrame, where: list[tuple[int, int, int]], edits: int, *columns: str) -> DataFrame:
+    """The given columns and ``piece``, a hash of the text at each place that lies in the line.
 
-    Before a segment that stands unchanged there are as few edits as its number
-    and after it as few as segments follow it, which leaves a few offsets.
+    A place names a segment of a line some characters shorter, and how far from
+    its position there the text is taken.  The last segments of a line hold
+    what is left over when its length is divided.
     """
-    keys = []
-    for shorter in range(edits + 1):
-        target = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(target, i, edits)
-            for offset in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                at = start + offset
-                inside = (at >= 0) & (at + size <= length)
-                keys.append(F.when(inside, _piece(line, target, i, at, size)))
-    return F.array_compact(F.array(*keys))
-
-
-def gram_levels(lines: DataFrame) -> Column:
-    """How common the three-character pieces of all lines are: a literal with one byte for each of ``GRAM_BUCKETS`` hashes."""
-    bucket = F.pmod(F.xxhash64("gram"), F.lit(GRAM_BUCKETS)).alias("bucket")
-    counts = lines.select(F.explode(_grams(F.col("line"))).alias("gram")).groupBy(bucket).agg(F.count("*").alias("n"))
-    levels = bytearray(GRAM_BUCKETS)
+    spots = F.array(*[F.struct(F.lit(x).alias("shorter"), F.lit(y).alias("segment"), F.lit(z).alias("offset")) for x, y, z in where])
+    rows = lines.select(*columns, "line", "length", F.inline(spots))
+    parts = edits + 1
+    target, following = F.col("length") - F.col("shorter"), F.lit(parts) - F.col("segment")
+    size, over = (target / parts).cast("int"), target % parts
+    start = size * F.col("segment") + F.greatest(F.lit(0), over - following) + F.col("offset")
+    size = size + (following <= over).cast("int")
+    piece = F.xxhash64("segment", target, F.col("line").substr(start + 1, size)).alias("piece")
+    return rows.where((start >= 0) & (start + size <= F.col("length"))).select(*columns, piece)
+
+
+def word_levels(lines: DataFrame) -> Column:
+    """How common the words of all lines are: a literal with one byte for each of ``WORD_BUCKETS`` hashes."""
+    bucket = F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).alias("bucket")
+    counts = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy(bucket).agg(F.count("*").alias("n"))
+    levels = bytearray(WORD_BUCKETS)
     for row in counts.select("bucket", F.floor(4 * F.log2("n")).alias("level")).collect():
         levels[row.bucket] = row.level
     return F.lit(levels)
 
 
-def _grams(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit("(?s)(?=(...))"), F.lit(1))
+def _words(line: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
 
 
-def rare_grams(line: Column, levels: Column, edits: int) -> Column:
-    """The rarest three-character pieces of a line; two lines within ``edits`` edits have one of them in common.
+def rare_words(line: Column, levels: Column, edits: int) -> Column:
+    """The rarest words of a line; two lines within ``edits`` edits have one of them in common.
 
-    An edit changes three pieces at most, so of any ``3 * edits + 1`` one is
-    left, and all lines put their pieces into the same order.
+    An edit changes three words at most: the one it stands in or those around
+    it.  So of any ``3 * edits + 1`` one is left, and all lines put their words
+    into the same order.  Lines with fewer words also share the empty word.
     """
 
-    def ranked(gram: Column) -> Column:
-        place = F.pmod(F.xxhash64(gram), F.lit(GRAM_BUCKETS)).cast("int") + 1
-        return F.concat(F.substring(levels, place, F.lit(1)), F.encode(gram, "UTF-8"))
+    def ranked(word: Column) -> Column:
+        place = F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int") + 1
+        return F.concat(F.substring(levels, place, F.lit(1)), F.encode(word, "UTF-8"))
 
-    return F.array_distinct(F.slice(F.sort_array(F.transform(_grams(line), ranked)), 1, 3 * edits + 1))
+    rarest = F.slice(F.sort_array(F.transform(_words(line), ranked)), 1, 3 * edits + 1)
+    return F.when(F.size(rarest) <= 3 * edits, F.array_append(rarest, F.lit(b""))).otherwise(rarest)
 
 
 def odd_pairs(line: Column) -> Column:
@@ -118,15 +126,12 @@ def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``length`` and ``place``, which orders them.  It is read several times.
 
     Many lines may share a segment and differ elsewhere, such as copies of one
-    form.  Lines in such a crowd meet only if they also share a rare piece and
+    form.  Lines in such a crowd meet only if they also share a rare word and
     most pairs of neighbouring characters.
     """
-    own, looked_up = (keys(F.col("line"), F.col("length"), edits) for keys in (segment_keys, probe_keys))
-    index = lines.select("key", F.explode(own).alias("piece"))
-    probes = lines.select(F.col("key").alias("other_key"), F.explode(looked_up).alias("piece"))
-    # Both ways find the same lines, so a part of the lines is enough to tell where crowds are.
-    some = index.where(F.pmod("key", F.lit(CROWD_SHARE)) == 0)
-    crowds = some.groupBy("piece").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD / CROWD_SHARE).select("piece").checkpoint()
+    index, probes = postings(lines, own_places(edits), edits, "key"), postings(lines, places(edits), edits, "key")
+    crowds = index.groupBy("piece").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD).select("piece").checkpoint()
+    probes = probes.withColumnRenamed("key", "other_key")
     meet = join_narrow(index, crowds, "piece", "left_anti").join(join_narrow(probes, crowds, "piece", "left_anti"), "piece")
     near = verified(meet.where("key <> other_key").select("key", "other_key"), lines, edits)
     return near if crowds.isEmpty() else near.union(later_near_lines_in_crowds(lines, crowds, edits)).distinct()
@@ -134,19 +139,21 @@ def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
 
 def later_near_lines_in_crowds(lines: DataFrame, crowds: DataFrame, edits: int) -> DataFrame:
     """As ``later_near_lines``, for lines that meet in one of the segments ``crowds``."""
-    own, looked_up = (keys(F.col("line"), F.col("length"), edits) for keys in (segment_keys, probe_keys))
+
+    def crowded(rows: DataFrame, where: list[tuple[int, int, int]], *columns: str) -> DataFrame:
+        return join_narrow(postings(rows, where, edits, *columns), crowds, "piece", "left_semi")
+
     # The look-ups of a line contain its own segments.
-    members = join_narrow(lines.select("key", F.explode(looked_up).alias("piece")), crowds, "piece", "left_semi").select("key").distinct()
-    held = join_narrow(lines, members.checkpoint(), "key", "left_semi")
-    rare = rare_grams(F.col("line"), gram_levels(held), edits)
-    held = held.select("key", "place", rare.alias("rare"), odd_pairs(F.col("line")).alias("pairs"), own.alias("own"), looked_up.alias("looked_up")).checkpoint()
+    members = crowded(lines, places(edits), "key").select("key").distinct().checkpoint()
+    held = join_narrow(lines, members, "key", "left_semi")
+    rare = rare_words(F.col("line"), word_levels(held), edits)
+    held = held.select("key", "place", "line", "length", rare.alias("rare"), odd_pairs(F.col("line")).alias("pairs")).checkpoint()
 
-    def posted(pieces: str) -> DataFrame:
-        rows = join_narrow(held.select("key", "place", "pairs", "rare", F.explode(pieces).alias("piece")), crowds, "piece", "left_semi")
-        rows = rows.select("key", "place", "pairs", "piece", F.explode("rare").alias("gram"))
-        return rows.select("key", "place", "pairs", F.xxhash64("piece", "gram").alias("piece")).checkpoint()
+    def posted(where: list[tuple[int, int, int]]) -> DataFrame:
+        rows = crowded(held, where, "key", "place", "pairs", "rare").select("key", "place", "pairs", "piece", F.explode("rare").alias("word"))
+        return rows.select("key", "place", "pairs", F.xxhash64("piece", "word").alias("piece")).checkpoint()
 
-    index, probes = posted("own"), posted("looked_up")
+    index, probes = posted(own_places(edits)), posted(places(edits))
     # What is near the first line of its list is settled; only other lines are compared with all earlier ones.
     alike = F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))) <= 4 * edits
     first = index.groupBy("piece").agg(F.min_by("key", "place").alias("other_key"), F.min_by("pairs", "place").alias("other_pairs"))

@@ -161,12 +161,21 @@ def test_crowded_segments_lose_no_line(table, monkeypatch):
     monkeypatch.setattr(line_dedup, "CROWD", 1 << 40)
     plain = {r.doc_id for r in remove_repeated_lines(docs).where("size(removed_lines) > 0").collect()}
     monkeypatch.setattr(line_dedup, "CROWD", 2)
-    monkeypatch.setattr(line_dedup, "CROWD_SHARE", 1)
     crowded = {r.doc_id for r in remove_repeated_lines(docs).where("size(removed_lines) > 0").collect()}
     assert crowded == plain == {i for i, line in enumerate(lines) if any(distance(line, other) <= 2 for other in lines[:i])}
     assert 20 < len(plain) < 120
 
 
+def test_crowded_lines_of_few_words_and_other_scripts_are_found(table, monkeypatch):
+    draw = random.Random(8)
+    forms = ["本网站的全部内容受著作权法保护未经许可不得转载或者复制使用请注意{}谢谢大家的理解与支持", "=-=-=-=-=-=-=-=-{}-=-=-=-=-=-=-=-=-=-=-=-=-=", "a" * 20 + "{}" + "b" * 25]
+    lines = [edited(draw, draw.choice(forms).format("".join(draw.choice("中x=") for _ in range(4))), draw.randint(0, 2)) for _ in range(90)]
+    monkeypatch.setattr(line_dedup, "CROWD", 2)
+    found = remove_repeated_lines(table(list(enumerate(lines)), "doc_id long, text string"), least_characters=30)
+    near = {i for i, line in enumerate(lines) if any(distance(line, other) <= 2 for other in lines[:i])}
+    assert {r.doc_id for r in found.where("size(removed_lines) > 0").collect()} == near and 10 < len(near) < 90
+
+
 def test_repeated_lines_run_no_python(table):
     import contextlib
     import io
