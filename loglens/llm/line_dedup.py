@@ -23,6 +23,8 @@ from loglens.session import work_path
 LINE_BREAK = "\n"
 #: Segments of so many lines and more are crowds.
 CROWD = 16
+#: Parts into which the look-ups of a crowd are dealt.
+SALTS = 64
 WORD_BUCKETS = 1 << 16
 #: Scripts that put no space between words.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
@@ -110,8 +112,7 @@ def odd_pairs(line: Column) -> Column:
 
 
 def verified(meet: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Column ``key``: the later line of each pair ``key``, ``other_key`` within ``edits`` edits."""
-    meet = meet.distinct().checkpoint()
+    """Column ``key``: the later line of each pair ``key``, ``other_key`` within ``edits`` edits; ``meet`` is read several times."""
     ids = meet.select("key").union(meet.select("other_key")).distinct().checkpoint()
     texts = join_narrow(lines.select("key", "line", "place"), ids, "key", "left_semi").checkpoint()
     other = texts.select(F.col("key").alias("other_key"), F.col("line").alias("other"), F.col("place").alias("other_place"))
@@ -131,20 +132,24 @@ def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
     """
     index, probes = postings(lines, own_places(edits), edits, "key"), postings(lines, places(edits), edits, "key")
     crowds = index.groupBy("piece").agg(F.count("*").alias("n")).where(F.col("n") >= CROWD).select("piece").checkpoint()
-    probes = probes.withColumnRenamed("key", "other_key")
-    meet = join_narrow(index, crowds, "piece", "left_anti").join(join_narrow(probes, crowds, "piece", "left_anti"), "piece")
-    near = verified(meet.where("key <> other_key").select("key", "other_key"), lines, edits)
-    return near if crowds.isEmpty() else near.union(later_near_lines_in_crowds(lines, crowds, edits)).distinct()
+    # A crowd is in the index only as markers, dealt out by ``SALTS``: a line that finds one is a member.
+    salted = F.xxhash64("piece", "salt")
+    marks = crowds.select("piece", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")).select(F.lit(None).cast("long").alias("key"), salted.alias("piece"))
+    posted = join_narrow(index, crowds, "piece", "left_anti").select("key", "piece").union(marks)
+    probes = join_narrow(probes, crowds.withColumn("crowd", F.lit(True)), "piece", "left").withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int"))
+    probes = probes.select(F.col("key").alias("other_key"), F.when(F.col("crowd"), salted).otherwise(F.col("piece")).alias("piece"))
+    meet = posted.join(probes, "piece").where("key is null or key <> other_key").select("key", "other_key").distinct().checkpoint()
+    near = verified(meet.where("key is not null"), lines, edits)
+    members = meet.where("key is null").select(F.col("other_key").alias("key"))
+    return near if members.isEmpty() else near.union(later_near_lines_in_crowds(lines, members, crowds, edits)).distinct()
 
 
-def later_near_lines_in_crowds(lines: DataFrame, crowds: DataFrame, edits: int) -> DataFrame:
-    """As ``later_near_lines``, for lines that meet in one of the segments ``crowds``."""
+def later_near_lines_in_crowds(lines: DataFrame, members: DataFrame, crowds: DataFrame, edits: int) -> DataFrame:
+    """As ``later_near_lines``, for the lines ``members`` (column ``key``) that meet in one of the segments ``crowds``."""
 
     def crowded(rows: DataFrame, where: list[tuple[int, int, int]], *columns: str) -> DataFrame:
         return join_narrow(postings(rows, where, edits, *columns), crowds, "piece", "left_semi")
 
-    # The look-ups of a line contain its own segments.
-    members = crowded(lines, places(edits), "key").select("key").distinct().checkpoint()
     held = join_narrow(lines, members, "key", "left_semi")
     rare = rare_words(F.col("line"), word_levels(held), edits)
     held = held.select("key", "place", "line", "length", rare.alias("rare"), odd_pairs(F.col("line")).alias("pairs")).checkpoint()
@@ -157,13 +162,14 @@ def later_near_lines_in_crowds(lines: DataFrame, crowds: DataFrame, edits: int)
     # What is near the first line of its list is settled; only other lines are compared with all earlier ones.
     alike = F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))) <= 4 * edits
     first = index.groupBy("piece").agg(F.min_by("key", "place").alias("other_key"), F.min_by("pairs", "place").alias("other_pairs"))
-    settled = verified(probes.join(first, "piece").where(alike & (F.col("key") != F.col("other_key"))).select("key", "other_key"), lines, edits).checkpoint()
+    leaders = probes.join(first, "piece").where(alike & (F.col("key") != F.col("other_key"))).select("key", "other_key").distinct().checkpoint()
+    settled = verified(leaders, held, edits).checkpoint()
 
     def earlier(later: DataFrame, others: DataFrame) -> DataFrame:
         others = others.select("piece", F.col("key").alias("other_key"), F.col("place").alias("other_place"), F.col("pairs").alias("other_pairs"))
         return join_narrow(later, settled, "key", "left_anti").join(others, "piece").where(alike & (F.col("place") > F.col("other_place"))).select("key", "other_key")
 
-    return settled.union(verified(earlier(index, probes).union(earlier(probes, index)), lines, edits))
+    return settled.union(verified(earlier(index, probes).union(earlier(probes, index)).distinct().checkpoint(), held, edits))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2, least_characters: int = 40, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
