@@ -26,6 +26,8 @@ ORDERS = (3, 4, 5)
 BUCKET_BITS = 21
 #: Documents' worth of evidence that each n-gram starts with, at the overall share of toxic texts.
 SMOOTHING = 10.0
+#: Characters whose n-grams a task holds at once, about; a longer text stands alone.
+CHARACTERS = 250_000
 #: Texts from this score on count as toxic.
 TOXIC_SCORE = 0.3
 
@@ -88,7 +90,7 @@ def train(
     def holders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
-            for part in ragged.slices(batch["text"].tolist(), 400_000):
+            for part in ragged.slices(batch["text"].tolist(), CHARACTERS):
                 text, bucket = features(batch["text"].iloc[part].tolist())
                 label = batch["label"].to_numpy()[part][text]
                 for k in (0, 1):
@@ -110,7 +112,7 @@ def train(
     def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         marked, order, scale = sent.value
         for batch in batches:
-            for part in ragged.slices(batch["text"].tolist()):
+            for part in ragged.slices(batch["text"].tolist(), CHARACTERS):
                 text, bucket = features(batch["text"].iloc[part].tolist(), marked)
                 place = np.searchsorted(order, bucket)
                 ends = np.searchsorted(text, np.arange(part.stop - part.start + 1))
@@ -140,7 +142,7 @@ def score_column(spark: SparkSession, model: ToxicityModel) -> Callable[[Column]
         for batch in batches:
             texts = ragged.as_text(batch)
             total = np.full(len(texts), intercept)
-            for part in ragged.slices(texts):
+            for part in ragged.slices(texts, CHARACTERS):
                 text, bucket = features(texts[part], wanted)
                 total[part] += np.bincount(text, weights=weights[bucket], minlength=part.stop - part.start)
             yield pd.Series(1 / (1 + np.exp(-np.clip(total, -500, 500))))
