@@ -8,8 +8,8 @@ of a line of nearly equal length can stand.  Pairs that meet are verified by
 an edit distance computed in a band around the diagonal.
 
 Segments that many lines share say little.  Lines that meet in one of those
-must also have a rare word in common and nearly the same pairs of neighbouring
-characters, as any two lines within d edits do.
+must also have a rare three-character piece in common and nearly the same
+pairs of neighbouring characters, as any two lines within d edits do.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ LINE_BREAK = "\n"
 CROWD = 16
 #: Parts into which the look-ups of a crowd are dealt.
 SALTS = 64
-WORD_BUCKETS = 1 << 16
+GRAM_BUCKETS = 1 << 16
 #: Scripts that put no space between words.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-#: A run of letters and digits, or a single character of those scripts.
-WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 #: Two words with a space between them, or five characters of a script that puts none.
 WORDS = r"[\p{L}\p{N}][^\p{L}\p{N}]*[\s\p{Z}][^\p{L}\p{N}]*[\p{L}\p{N}]|[" + UNSPACED + "]{5}"
 
@@ -71,33 +69,39 @@ def postings(lines: DataFrame, where: list[tuple[int, int, int]], edits: int, *c
     return rows.where((start >= 0) & (start + size <= F.col("length"))).select(*columns, piece)
 
 
-def word_levels(lines: DataFrame) -> Column:
-    """How common the words of all lines are: a literal with one byte for each of ``WORD_BUCKETS`` hashes."""
-    bucket = F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).alias("bucket")
-    counts = lines.select(F.explode(_words(F.col("line"))).alias("word")).groupBy(bucket).agg(F.count("*").alias("n"))
-    levels = bytearray(WORD_BUCKETS)
+def gram_levels(lines: DataFrame) -> Column:
+    """How common the three-character pieces of all lines are: a literal with one byte for each of ``GRAM_BUCKETS`` hashes.
+
+    Words are counted first, so that only distinct ones are cut into pieces.
+    """
+    words = lines.select(F.explode(F.regexp_extract_all("line", F.lit(r"\S+"), F.lit(0))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    bucket = F.pmod(F.xxhash64("gram"), F.lit(GRAM_BUCKETS)).alias("bucket")
+    counts = words.select("n", F.explode(_grams(F.col("word"))).alias("gram")).groupBy(bucket).agg(F.sum("n").alias("n"))
+    levels = bytearray(GRAM_BUCKETS)
     for row in counts.select("bucket", F.floor(4 * F.log2("n")).alias("level")).collect():
         levels[row.bucket] = row.level
     return F.lit(levels)
 
 
-def _words(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)))
+def _grams(text: Column) -> Column:
+    """Distinct three-character pieces of each word with a space on either side."""
+    spaced = F.concat(F.lit(" "), F.regexp_replace(text, r"\s", " "), F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(spaced, F.lit(r"(?s)(?=(.\S.))"), F.lit(1)))
 
 
-def rare_words(line: Column, levels: Column, edits: int) -> Column:
-    """The rarest words of a line; two lines within ``edits`` edits have one of them in common.
+def rare_grams(line: Column, levels: Column, edits: int) -> Column:
+    """The rarest three-character pieces of a line; two lines within ``edits`` edits have one of them in common.
 
-    An edit changes three words at most: the one it stands in or those around
-    it.  So of any ``3 * edits + 1`` one is left, and all lines put their words
-    into the same order.  Lines with fewer words also share the empty word.
+    An edit changes three pieces at most, so of any ``3 * edits + 1`` one is
+    left, and all lines put their pieces into the same order.  Lines with fewer
+    pieces also share the empty one.
     """
 
-    def ranked(word: Column) -> Column:
-        place = F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("int") + 1
-        return F.concat(F.substring(levels, place, F.lit(1)), F.encode(word, "UTF-8"))
+    def ranked(gram: Column) -> Column:
+        place = F.pmod(F.xxhash64(gram), F.lit(GRAM_BUCKETS)).cast("int") + 1
+        return F.concat(F.substring(levels, place, F.lit(1)), F.encode(gram, "UTF-8"))
 
-    rarest = F.slice(F.sort_array(F.transform(_words(line), ranked)), 1, 3 * edits + 1)
+    rarest = F.slice(F.sort_array(F.transform(_grams(line), ranked)), 1, 3 * edits + 1)
     return F.when(F.size(rarest) <= 3 * edits, F.array_append(rarest, F.lit(b""))).otherwise(rarest)
 
 
@@ -127,7 +131,7 @@ def later_near_lines(lines: DataFrame, edits: int) -> DataFrame:
     ``length`` and ``place``, which orders them.  It is read several times.
 
     Many lines may share a segment and differ elsewhere, such as copies of one
-    form.  Lines in such a crowd meet only if they also share a rare word and
+    form.  Lines in such a crowd meet only if they also share a rare piece and
     most pairs of neighbouring characters.
     """
     index, probes = postings(lines, own_places(edits), edits, "key"), postings(lines, places(edits), edits, "key")
@@ -151,12 +155,12 @@ def later_near_lines_in_crowds(lines: DataFrame, members: DataFrame, crowds: Dat
         return join_narrow(postings(rows, where, edits, *columns), crowds, "piece", "left_semi")
 
     held = join_narrow(lines, members, "key", "left_semi")
-    rare = rare_words(F.col("line"), word_levels(held), edits)
+    rare = rare_grams(F.col("line"), gram_levels(held), edits)
     held = held.select("key", "place", "line", "length", rare.alias("rare"), odd_pairs(F.col("line")).alias("pairs")).checkpoint()
 
     def posted(where: list[tuple[int, int, int]]) -> DataFrame:
-        rows = crowded(held, where, "key", "place", "pairs", "rare").select("key", "place", "pairs", "piece", F.explode("rare").alias("word"))
-        return rows.select("key", "place", "pairs", F.xxhash64("piece", "word").alias("piece")).checkpoint()
+        rows = crowded(held, where, "key", "place", "pairs", "rare").select("key", "place", "pairs", "piece", F.explode("rare").alias("gram"))
+        return rows.select("key", "place", "pairs", F.xxhash64("piece", "gram").alias("piece")).checkpoint()
 
     index, probes = posted(own_places(edits)), posted(places(edits))
     # What is near the first line of its list is settled; only other lines are compared with all earlier ones.
