@@ -10,7 +10,7 @@ soon as the lengths of what remains can't lift its cosine to the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,35 +23,48 @@ from loglens.llm.graph import connected_components
 TILE = 1024
 #: Dimensions added before the bounds are looked at again.
 BLOCK = 16
-#: Room for rounding in the bounds, and in the finished cosine.
-SLACK = 1e-9
-ROUNDING = 1e-15
-
-
-def unit_rows(vectors: list) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors in double precision, and which rows have one: not null, zero or with an unusable component."""
-    width = max((len(v) for v in vectors if v is not None), default=0)
-    rows, ok = np.zeros((len(vectors), width)), np.zeros(len(vectors), bool)
-    for i, v in enumerate(vectors):
-        if v is not None and len(v) == width and width:
-            row = np.array([np.nan if x is None else x for x in v] if v.dtype == object else v, np.float64)
-            size = np.abs(row).max() if np.isfinite(row).all() else 0.0
-            if size > 0:
-                rows[i] = row / size
-                ok[i] = True
-    norms = np.sqrt((rows * rows).sum(axis=1))
-    rows[ok] /= norms[ok, None]
-    return rows, ok
-
-
-def principal_axes(vectors: DataFrame, widths: list[int]) -> dict[int, np.ndarray]:
+#: Room for rounding in products of vectors held in single precision; closer cosines are computed anew from the given vectors.
+SLACK = 1e-6
+
+
+def usable(vectors: pd.Series) -> np.ndarray:
+    """Which vectors have a direction: all components are finite and one isn't zero."""
+
+    def directed(v: np.ndarray) -> bool:
+        if v.dtype == object and any(x is None for x in v):
+            return False
+        v = v.astype(np.float64)
+        return bool(np.isfinite(v).all() and v.any())
+
+    return np.fromiter((directed(v) for v in vectors), bool, len(vectors))
+
+
+def given_rows(data: Iterable[bytes], width: int, kind: str) -> np.ndarray:
+    """Vectors stored as bytes, one a row, in the precision they were given in."""
+    return np.frombuffer(b"".join(data), kind).reshape(-1, width)
+
+
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """The rows at length 1, in double precision."""
+    rows = rows.astype(np.float64)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+
+
+def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosine of each row of ``a`` with the same row of ``b``, summed in extended precision and rounded to double."""
+    a, b = a.astype(np.longdouble), b.astype(np.longdouble)
+    return ((a * b).sum(axis=1) / np.sqrt((a * a).sum(axis=1)) / np.sqrt((b * b).sum(axis=1))).astype(np.float64)
+
+
+def principal_axes(vectors: DataFrame, widths: list[int], kind: str) -> dict[int, np.ndarray]:
     """Axes as columns, widest spread first, for each of the lengths.  Tasks send sums whose size depends on the dimensions alone."""
 
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
         for batch in batches:
-            for width, units in batch.groupby("width")["unit"]:
-                rows = np.stack(units.to_list())
+            for width, data in batch.groupby("width")["data"]:
+                rows = unit_rows(given_rows(data, width, kind))
                 totals[width] = totals.get(width, 0) + rows.T @ rows
         for width, total in totals.items():
             yield pd.DataFrame({"width": width, "cell": np.arange(width * width), "value": total.ravel()})
@@ -65,10 +78,20 @@ def principal_axes(vectors: DataFrame, widths: list[int]) -> dict[int, np.ndarra
     return axes
 
 
-def matches(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all pairs with a product of at least the threshold; columns in order of spread."""
+def rest_lengths(rows: np.ndarray) -> np.ndarray:
+    """Length of what follows each column of a row."""
+    squares = np.cumsum((rows * rows)[:, ::-1], axis=1)[:, ::-1]
+    return np.sqrt(np.hstack([squares[:, 1:], np.zeros((len(rows), 1))]))
+
+
+def matches(a: np.ndarray, b: np.ndarray, given_a: np.ndarray, given_b: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs whose cosine reaches the threshold.
+
+    ``a`` and ``b`` are unit vectors with columns in order of spread.  Pairs too
+    close to the threshold to tell are decided by the vectors as given.
+    """
     width = a.shape[1]
-    rest_a, rest_b = (np.sqrt(np.maximum(0, 1 - np.cumsum(x * x, axis=1))) for x in (a, b))
+    rest_a, rest_b = rest_lengths(a), rest_lengths(b)
     product = a[:, :BLOCK] @ b[:, :BLOCK].T
     at = min(BLOCK, width)
     left, right = np.nonzero(product + np.outer(rest_a[:, at - 1], rest_b[:, at - 1]) >= threshold - SLACK)
@@ -78,7 +101,10 @@ def matches(a: np.ndarray, b: np.ndarray, threshold: float) -> tuple[np.ndarray,
         product += np.einsum("ij,ij->i", a[left, at:end], b[right, at:end])
         keep = product + rest_a[left, end - 1] * rest_b[right, end - 1] >= threshold - SLACK
         left, right, product, at = left[keep], right[keep], product[keep], end
-    close = product >= threshold - ROUNDING
+    close = product >= threshold + SLACK
+    unsure = np.flatnonzero(~close)
+    for some in np.array_split(unsure, len(unsure) // TILE + 1):
+        close[some] = cosines(given_a[left[some]], given_b[right[some]]) >= threshold
     return left[close], right[close]
 
 
@@ -114,35 +140,37 @@ def near_duplicates(
     table gives an empty result.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"), F.col(vector_column).alias("vector"))
-    usable = rows.where("label is not null and vector is not null and id is not null")
+    present = rows.where("label is not null and vector is not null and id is not null")
+    kind = "<f4" if present.schema["vector"].dataType.elementType.simpleString() == "float" else "<f8"
 
-    def units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def directed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for width, full in batch.groupby(batch["vector"].str.len()):
-                unit, ok = unit_rows(full["vector"].to_list())
-                yield pd.DataFrame({"id": full["id"][ok], "label": full["label"][ok], "width": width, "unit": list(unit[ok])})
+            batch = batch[usable(batch["vector"])]
+            data = [v.astype(kind).tobytes() for v in batch["vector"]]
+            yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "width": [len(v) for v in batch["vector"]], "data": data})
 
-    label_type = usable.schema["label"].dataType.simpleString()
-    unit = usable.mapInPandas(units, f"id long, label {label_type}, width int, unit array<double>").checkpoint()
+    label_type = present.schema["label"].dataType.simpleString()
+    columns = f"id long, label {label_type}, width int, data binary"
+    unit = present.mapInPandas(directed, columns).checkpoint()
     nothing = rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if unit.isEmpty():
         return nothing.withColumnRenamed("id", id_column)
     # Fewer vectors than dimensions are compared along the axes they have: the sums would be larger than the vectors.
     many = [r.width for r in unit.groupBy("width").count().where("count >= width").collect()]
-    axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(unit, many))
+    axes = vectors.sparkSession.sparkContext.broadcast(principal_axes(unit, many, kind))
 
-    def turn(width: int, units: pd.Series) -> np.ndarray:
-        rows = np.stack(units.to_list())
+    def turn(width: int, data: pd.Series) -> np.ndarray:
+        rows = unit_rows(given_rows(data, width, kind))
         return rows @ axes.value[width] if width in axes.value else rows
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, some in batch.groupby("width"):
-                yield some.assign(along=turn(width, some["unit"])[:, 0])
+                yield some.assign(along=turn(width, some["data"])[:, 0])
 
     # Slabs as wide as the largest possible distance of a linked pair: only neighbouring slabs hold links.
     reach = float(np.sqrt(2 - 2 * threshold)) + SLACK
-    placed = unit.mapInPandas(project, f"id long, label {label_type}, width int, unit array<double>, along double")
+    placed = unit.mapInPandas(project, f"{columns}, along double")
     placed = placed.withColumn("slab", F.floor(F.col("along") / reach).cast("int"))
     # A slab may be crowded, so it is dealt out into tiles by a hash of the id; their number follows its size.
     crowd = placed.groupBy("label", "width", "slab").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).checkpoint()
@@ -151,11 +179,12 @@ def near_duplicates(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for width, some in batch.groupby("width"):
-                yield some.drop(columns="unit").assign(axes=[row.tobytes() for row in turn(width, some["unit"])])
+                yield some.assign(axes=[row.tobytes() for row in turn(width, some["data"]).astype("<f4")])
 
-    turned = placed.join(crowd, ["label", "width", "slab"]).select("label", "width", "slab", tile, "id", "unit")
-    turned = turned.mapInPandas(pack, f"label {label_type}, width int, slab int, tile int, id long, axes binary")
-    tiles = turned.groupBy("label", "width", "slab", "tile").agg(F.collect_list("id").alias("ids"), F.collect_list("axes").alias("axes")).checkpoint()
+    turned = placed.join(crowd, ["label", "width", "slab"]).select("label", "width", "slab", tile, "id", "data")
+    turned = turned.mapInPandas(pack, f"label {label_type}, width int, slab int, tile int, id long, data binary, axes binary")
+    members = F.collect_list(F.struct("id", "axes", "data")).alias("members")
+    tiles = turned.groupBy("label", "width", "slab", "tile").agg(members).checkpoint()
 
     # Pairs of tiles, from the small table of slab sizes: within a slab, and with the next one.
     own = crowd.select("label", "width", "slab", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "tiles")
@@ -164,15 +193,16 @@ def near_duplicates(
     across = own.join(following, ["label", "width", "slab"]).select(
         "label", "width", "slab", "tile", (F.col("slab") + 1).alias("slab2"), F.explode(F.sequence(F.lit(0), F.col("tiles2") - 1)).alias("tile2")
     )
-    second = tiles.select("label", "width", F.col("slab").alias("slab2"), F.col("tile").alias("tile2"), F.col("ids").alias("ids2"), F.col("axes").alias("axes2"))
+    second = tiles.select("label", "width", F.col("slab").alias("slab2"), F.col("tile").alias("tile2"), F.col("members").alias("members2"))
     pairs = inside.union(across).join(tiles, ["label", "width", "slab", "tile"]).join(second, ["label", "width", "slab2", "tile2"])
     same = (F.col("slab") == F.col("slab2")) & (F.col("tile") == F.col("tile2"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for ids, data, ids2, data2, one_tile in zip(batch["ids"], batch["axes"], batch["ids2"], batch["axes2"], batch["same"]):
-                a, b = (np.frombuffer(b"".join(x)).reshape(len(x), -1) for x in (data, data2))
-                left, right = matches(a, b, threshold)
+            columns = ("width", "ids", "axes", "data", "ids2", "axes2", "data2", "same")
+            for width, ids, axes1, data, ids2, axes2, data2, one_tile in zip(*(batch[c] for c in columns)):
+                a, b = (given_rows(x, width, "<f4").astype(np.float64) for x in (axes1, axes2))
+                left, right = matches(a, b, given_rows(data, width, kind), given_rows(data2, width, kind), threshold)
                 if one_tile:
                     left, right = left[left < right], right[left < right]
                 if not len(left):
@@ -183,7 +213,8 @@ def near_duplicates(
                 low, high = forest(ids[left], ids2[right])
                 yield pd.DataFrame({"a": low, "b": high, "n": 0})
 
-    small = pairs.select("ids", "axes", "ids2", "axes2", same.alias("same"))
+    first, second = ([F.col(f"members{n}.{x}").alias(f"{y}{n}") for x, y in (("id", "ids"), ("axes", "axes"), ("data", "data"))] for n in ("", "2"))
+    small = pairs.select("width", *first, *second, same.alias("same"))
     found = small.mapInPandas(compare, "a long, b long, n long").checkpoint()
     counts = found.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     component = connected_components(found.select("a", "b")).withColumnRenamed("node", "id")

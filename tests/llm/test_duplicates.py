@@ -1,6 +1,7 @@
 """Duplicate finders against brute-force versions; all texts and vectors are made up for the tests."""
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -106,6 +107,19 @@ def test_vectors_of_every_length_are_compared(table):
     assert found == {i: (sum(i in x for x in links), lowest[i]) for i in unit}
 
 
+def test_pairs_next_to_the_threshold_are_told_apart(table):
+    rows, expected = [], {}
+    for i, ulps in enumerate([-40, -8, -4, 4, 8, 40]):
+        cosine = 0.98 + ulps * 2.0**-53
+        pair = [[3.0, 0.0], [7 * cosine, 7 * (1 - cosine * cosine) ** 0.5]]
+        b, c = (Fraction(x) for x in pair[1])
+        assert (b * b / (b * b + c * c) >= Fraction(0.98) ** 2) == (ulps > 0)
+        rows += [(2 * i + k, v, i) for k, v in enumerate(pair)]
+        expected |= {2 * i: int(ulps > 0), 2 * i + 1: int(ulps > 0)}
+    found = near_vectors(table(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: r.n_links for r in found} == expected
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
