@@ -3,8 +3,8 @@
 Each language has its own probability for every piece of a fixed public
 vocabulary.  The probability of a word is the sum over all ways to cut it into
 pieces, which a forward pass gives without listing them.  A text's words are
-independent, so a task scores each distinct word once and remembers it.  A run
-of over ``LONGEST_WORD`` letters counts as several words.
+independent, so a task scores each distinct word once and remembers it.  Words
+are runs of letters and of the marks that belong to them, however long.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from loglens.llm import ragged, resources
 from loglens.llm.bpe import normal
 
-#: Words are cut after so many letters, which bounds the work of one word.
-LONGEST_WORD = 48
 WORD_BEGIN = 0x2581
 REMEMBERED = 1 << 19
 #: Pieces looked up at once, about, which bounds the memory of a task.
@@ -58,77 +56,77 @@ class Pieces:
 
 
 def letter_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case runs of letters: the flat text, starts, ends and text numbers.  Each word has a free place before it."""
+    """Lower-case runs of letters and combining marks: the flat text, starts, ends and text numbers.  Marks alone are no word."""
     flat, begins = ragged.characters([normal(t) for t in texts])
     kind = ragged.character_kinds()[flat]
-    starts, ends = ragged.runs(kind)
-    letters = kind[starts] == ragged.LETTER
-    starts, ends = starts[letters], ends[letters]
-    text = np.searchsorted(begins, starts, side="right") - 1
-    parts = -(-(ends - starts) // LONGEST_WORD)
-    if (parts > 1).any():
-        first = np.repeat(starts, parts) + ragged.expand(np.zeros(len(parts), np.int64), parts) * LONGEST_WORD
-        ends = np.minimum(first + LONGEST_WORD, np.repeat(ends, parts))
-        starts, text = first, np.repeat(text, parts)
-    return flat, starts, ends, text
+    letters = np.concatenate([[0], np.cumsum(kind == ragged.LETTER)])
+    starts, ends = ragged.runs(np.where(ragged.combining()[flat], np.uint8(ragged.LETTER), kind))
+    words = letters[ends] > letters[starts]
+    starts, ends = starts[words], ends[words]
+    return flat, starts, ends, np.searchsorted(begins, starts, side="right") - 1
 
 
 def lattices(pieces: Pieces, flat: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of equal length together: their numbers, and piece ids by (end, piece length, word), -1 where there is none."""
     lengths, longest = ends - starts, pieces.longest
     for n in np.unique(lengths).tolist():
-        spans = [(end, size) for end in range(1, n + 2) for size in range(1, min(end, longest) + 1)]
         alike = np.flatnonzero(lengths == n)
-        for words in np.array_split(alike, -(-len(alike) * len(spans) // LOOKED_UP)):
+        for words in np.array_split(alike, -(-len(alike) * (n + 1) * longest // LOOKED_UP)):
             codes = np.full((len(words), n + 1), WORD_BEGIN, "<u4")
             codes[:, 1:] = flat[starts[words][:, None] + np.arange(n)]
-            row = np.arange(len(words)) * (n + 1)
             ids = np.full((n + 2, longest + 1, len(words)), -1, np.int32)
-            begin = np.concatenate([row + end - size for end, size in spans])
-            finish = np.concatenate([row + end for end, _ in spans])
-            found = pieces.find(ragged.span_hashes(codes.ravel(), begin, finish)).reshape(len(spans), len(words))
-            for (end, size), at in zip(spans, found):
-                ids[end, size] = at if size > 1 else np.where(at < 0, len(pieces) - 1, at)
+            for size in range(1, min(n + 1, longest) + 1):
+                begin = np.arange(n + 2 - size)[:, None] + np.arange(len(words)) * (n + 1)
+                ids[size:, size] = pieces.find(ragged.span_hashes(codes.ravel(), begin, begin + size))
+            single = ids[1:, 1]
+            single[single < 0] = len(pieces) - 1
             yield words, ids
 
 
 def forward(ids: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums over all segmentations of each prefix, by (end, word, language), each end scaled; and the log of the whole word's sum."""
+    """Sums over all segmentations of each prefix, by (end, word, language), and the log of each end's scale, by (end, word, 1)."""
     ends, sizes, words = ids.shape
-    sums = np.zeros((ends, words, chance.shape[1]))
-    sums[0] = 1.0
+    chance = np.vstack([chance, np.zeros(chance.shape[1])])  # id -1: no such piece
+    sums = np.ones((ends, words, chance.shape[1]))
     log_scale = np.zeros((ends, words, 1))
     for end in range(1, ends):
-        for size in range(1, min(end + 1, sizes)):
-            at = ids[end, size]
-            if (at >= 0).any():
-                before = np.exp(log_scale[end - size] - log_scale[end - 1])
-                sums[end] += np.where((at >= 0)[:, None], chance[at], 0.0) * sums[end - size] * before
+        first = max(0, end - sizes + 1)
+        before = sums[first:end] * np.exp(log_scale[first:end] - log_scale[end - 1])
+        sums[end] = (chance[ids[end, end - first : 0 : -1]] * before).sum(axis=0)
         peak = sums[end].max(axis=1, keepdims=True)
         sums[end] /= peak
         log_scale[end] = log_scale[end - 1] + np.log(peak)
-    return sums, np.log(np.maximum(sums[-1], 1e-300)) + log_scale[-1]
+    return sums, log_scale
+
+
+def backward(ids: np.ndarray, chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``forward``, for what follows each end."""
+    ends, sizes, words = ids.shape
+    turned = np.full_like(ids, -1)
+    for size in range(1, min(ends, sizes)):
+        turned[size:, size] = ids[size:, size][::-1]
+    sums, log_scale = forward(turned, chance)
+    return sums[::-1], log_scale[::-1]
+
+
+def log_totals(sums: np.ndarray, log_scale: np.ndarray) -> np.ndarray:
+    """Log of the sum over all segmentations of each whole word, by (word, language)."""
+    return np.log(np.maximum(sums[-1], 1e-300)) + log_scale[-1]
 
 
 def expected_counts(ids: np.ndarray, chance: np.ndarray, weight: np.ndarray, totals: np.ndarray) -> None:
     """Add to ``totals`` how often each piece is expected in the words; weight: by (word, language)."""
-    ends, sizes, words = ids.shape
-    ahead = np.zeros((ends, words, chance.shape[1]))
-    behind = np.zeros_like(ahead)
-    ahead[0] = behind[-1] = 1.0
-    for end in range(1, ends):
-        for size in range(1, min(end + 1, sizes)):
-            ahead[end] += np.where((ids[end, size] >= 0)[:, None], chance[ids[end, size]], 0.0) * ahead[end - size]
-    for end in range(ends - 1, 0, -1):
-        for size in range(1, min(end + 1, sizes)):
-            behind[end - size] += np.where((ids[end, size] >= 0)[:, None], chance[ids[end, size]], 0.0) * behind[end]
-    share = weight / np.maximum(ahead[-1], 1e-300)
+    ends, sizes, _ = ids.shape
+    ahead, ahead_scale = forward(ids, chance)
+    behind, behind_scale = backward(ids, chance)
+    whole = log_totals(ahead, ahead_scale)
     for end in range(1, ends):
         for size in range(1, min(end + 1, sizes)):
             at = ids[end, size]
             ok = at >= 0
             if ok.any():
-                np.add.at(totals, at[ok], (chance[at] * ahead[end - size] * behind[end] * share)[ok])
+                share = weight[ok] * np.exp(ahead_scale[end - size, ok] + behind_scale[end, ok] - whole[ok])
+                np.add.at(totals, at[ok], chance[at[ok]] * ahead[end - size, ok] * behind[end, ok] * share)
 
 
 @dataclass
@@ -224,7 +222,7 @@ class WordScores:
             at = first[new]
             scores = np.zeros((len(at), self.chance.shape[1]))
             for words, ids in lattices(self.pieces, flat, starts[at], ends[at]):
-                scores[words] = forward(ids, self.chance)[1]
+                scores[words] = log_totals(*forward(ids, self.chance))
             where = np.searchsorted(self.known, keys[new])
             self.known = np.insert(self.known, where, keys[new])
             self.scores = np.insert(self.scores, where, scores, axis=0)

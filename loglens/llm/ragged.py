@@ -63,6 +63,12 @@ def character_kinds() -> np.ndarray:
     return np.append(table, np.full(16, MARKER, np.uint8))
 
 
+@lru_cache(maxsize=1)
+def combining() -> np.ndarray:
+    """Marks characters that belong to the letter before them, such as vowel signs and accents."""
+    return np.fromiter((unicodedata.category(chr(c))[0] == "M" for c in range(FIRST_MARKER)), bool, FIRST_MARKER)
+
+
 @lru_cache(maxsize=1)
 def unassigned() -> np.ndarray:
     """Marks code points that Python's Unicode tables don't know; newer tables may call them letters or digits."""

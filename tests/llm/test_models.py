@@ -1,10 +1,12 @@
 """Classifiers by held-out accuracy, and searches against brute force; all texts are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import tempfile
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -58,6 +60,28 @@ def test_forward_sums_all_segmentations():
         assert np.allclose(scores.score([word])[0][0], [np.log(total("▁" + word, k)) for k in (0, 1)])
 
 
+def test_long_words_and_marks_are_scored_whole():
+    pieces = language.Pieces.load(PIECES)
+    chance = np.random.default_rng(1).random((len(pieces), 2)) / 100
+    word = "information" * 40
+    ids = next(language.lattices(pieces, np.array([ord(c) for c in word], "<u4"), np.array([0]), np.array([len(word)])))[1]
+    # Plain sums in exact fractions, from the end of the word.
+    for lang in (0, 1):
+        rest = [Fraction(0)] * (len(word) + 1) + [Fraction(1)]
+        for begin in range(len(word), -1, -1):
+            found = [(size, ids[begin + size, size, 0]) for size in range(1, pieces.longest + 1) if begin + size < len(rest)]
+            rest[begin] = sum(Fraction(chance[at, lang]) * rest[begin + size] for size, at in found if at >= 0)
+        total = math.log(rest[0].numerator) - math.log(rest[0].denominator)
+        assert np.isclose(language.WordScores(pieces, chance).score([word])[0][0, lang], total)
+    totals = np.zeros((len(pieces), 2))
+    language.expected_counts(ids, chance, np.ones((1, 2)), totals)
+    lengths = np.zeros(len(pieces))
+    for size in range(1, pieces.longest + 1):
+        lengths[ids[:, size][ids[:, size] >= 0]] = size
+    assert np.allclose(lengths @ totals, len(word) + 1)  # the expected pieces cover the word and its beginning
+    assert language.WordScores(pieces, chance).score(["हिन्दी भाषा", "\u0301 \u0302"])[1].tolist() == [2, 0]
+
+
 def test_toxicity_of_held_out_texts(table):
     draw = random.Random(2)
     rows = []
