@@ -2,9 +2,9 @@
 
 A text's features are the character n-grams that it holds, each scaled by its
 naive Bayes log-count ratio: how much more often toxic training texts hold it
-than others.  A logistic regression weighs the scaled features.  N-grams whose
-ratio is near 0 say nothing and carry no weight, so scoring looks at few of a
-text's n-grams more than once.
+than others.  A logistic regression weighs the scaled features.  N-grams that
+toxic texts hold about as often as others carry no weight, so scoring looks at
+few of a text's n-grams more than once.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loglens.llm import ragged
 from loglens.llm.bpe import normal
+from loglens.session import work_path
 
 ORDERS = (3, 4, 5)
 BUCKET_BITS = 21
@@ -70,13 +72,17 @@ def train(
 ) -> ToxicityModel:
     """Fit on at most about ``sample_documents`` labelled texts, drawn by a hash of the id.
 
-    Rows without a text or a 0/1 label are left out.  Without texts of both
+    N-grams get a weight if the logarithm of their ratio is at least
+    ``least_ratio`` above or below 0: 1.0 asks for toxic texts to hold them 2.7
+    times as often as others, or as seldom.  Rows without a text or a 0/1 label
+    are left out; an id with both labels counts as toxic.  Without texts of both
     labels the model gives every text the share of toxic texts seen.
     """
     spark = docs.sparkSession
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
+    known = known.groupBy("id").agg(F.max("label").alias("label"))
     share = min(1.0, sample_documents / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["id"])
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     # The drawn labels are bounded by sample_documents, so they may be sent to every task.
     rows = texts.join(F.broadcast(drawn), "id").select("label", "text").checkpoint()
@@ -119,10 +125,12 @@ def train(
                 held = [place[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 yield pd.DataFrame({"label": batch["label"].to_numpy()[part].astype(float), "held": held, "ratio": [scale[h] for h in held]})
 
-    n_features = len(values)
-    sparse = F.udf(lambda held, ratio: SparseVector(n_features, held, ratio), VectorUDT())
-    examples = rows.mapInPandas(vectors, "label double, held array<int>, ratio array<double>")
-    examples = examples.select("label", sparse("held", "ratio").alias("features")).checkpoint()
+    # Parquet stores a sparse vector as these four fields, so vectors need no further Python function.
+    fields = [F.lit(0).cast("tinyint").alias("type"), F.lit(len(values)).alias("size"), F.col("held").alias("indices"), F.col("ratio").alias("values")]
+    examples = rows.mapInPandas(vectors, "label double, held array<int>, ratio array<double>").select("label", F.struct(*fields).alias("features"))
+    folder = work_path(spark, "examples")
+    examples.write.parquet(folder)
+    examples = spark.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(folder)
     fitted = LogisticRegression(regParam=penalty, maxIter=40, standardization=False).fit(examples)
     weights[bucket_ids] = fitted.coefficients.toArray() * values
     return ToxicityModel(weights, float(fitted.intercept))
