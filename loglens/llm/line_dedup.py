@@ -26,6 +26,8 @@ CROWD = 16
 #: Parts into which the look-ups of a crowd are dealt.
 SALTS = 64
 GRAM_BUCKETS = 1 << 16
+#: 64-bit numbers that describe the pairs of characters in a line.
+PAIR_WORDS = 4
 #: Scripts that put no space between words.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 #: Two words with a space between them, or five characters of a script that puts none.
@@ -90,7 +92,7 @@ def _grams(text: Column) -> Column:
 
 
 def rare_grams(line: Column, levels: Column, edits: int) -> Column:
-    """The rarest three-character pieces of a line; two lines within ``edits`` edits have one of them in common.
+    """Hashes of the rarest three-character pieces of a line, rarest first; two lines within ``edits`` edits have one of them in common.
 
     An edit changes three pieces at most, so of any ``3 * edits + 1`` one is
     left, and all lines put their pieces into the same order.  Lines with fewer
@@ -102,17 +104,29 @@ def rare_grams(line: Column, levels: Column, edits: int) -> Column:
         return F.concat(F.substring(levels, place, F.lit(1)), F.encode(gram, "UTF-8"))
 
     rarest = F.slice(F.sort_array(F.transform(_grams(line), ranked)), 1, 3 * edits + 1)
-    return F.when(F.size(rarest) <= 3 * edits, F.array_append(rarest, F.lit(b""))).otherwise(rarest)
+    rarest = F.when(F.size(rarest) <= 3 * edits, F.array_append(rarest, F.lit(b""))).otherwise(rarest)
+    return F.transform(rarest, lambda gram: F.xxhash64(gram))
 
 
 def odd_pairs(line: Column) -> Column:
-    """Bits for the pairs of neighbouring characters that stand in a line an odd number of times; an edit changes four of them at most."""
-
-    def bit(pair: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(pair), F.lit(64)).cast("int"))
+    """Bits for the pairs of neighbouring characters that stand in a line an odd number of times; an edit changes four of them at most.
 
+    There are as many bits as ``PAIR_WORDS`` numbers hold, so that few of the changes fall on the same one and cancel out.
+    """
     pairs = F.regexp_extract_all(line, F.lit("(?s)(?=(..))"), F.lit(1))
-    return F.aggregate(pairs, F.lit(0).cast("long"), lambda bits, pair: bits.bitwiseXOR(bit(pair)))
+    bits = F.transform(pairs, lambda pair: F.pmod(F.xxhash64(pair), F.lit(64 * PAIR_WORDS)).cast("int"))
+
+    def flipped(words: Column, bit: Column) -> Column:
+        one = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+        return F.transform(words, lambda word, i: F.when(i == F.floor(bit / 64), word.bitwiseXOR(one)).otherwise(word))
+
+    return F.aggregate(bits, F.array_repeat(F.lit(0).cast("long"), PAIR_WORDS), flipped)
+
+
+def alike(pairs: str, other_pairs: str, edits: int) -> Column:
+    """Whether two lines differ in as few pairs of characters as any two within ``edits`` edits."""
+    changed = [F.bit_count(F.col(pairs)[i].bitwiseXOR(F.col(other_pairs)[i])) for i in range(PAIR_WORDS)]
+    return sum(changed[1:], changed[0]) <= 4 * edits
 
 
 def verified(meet: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
@@ -159,19 +173,23 @@ def later_near_lines_in_crowds(lines: DataFrame, members: DataFrame, crowds: Dat
     held = held.select("key", "place", "line", "length", rare.alias("rare"), odd_pairs(F.col("line")).alias("pairs")).checkpoint()
 
     def posted(where: list[tuple[int, int, int]]) -> DataFrame:
-        rows = crowded(held, where, "key", "place", "pairs", "rare").select("key", "place", "pairs", "piece", F.explode("rare").alias("gram"))
-        return rows.select("key", "place", "pairs", F.xxhash64("piece", "gram").alias("piece")).checkpoint()
+        rows = crowded(held, where, "key", "place", "pairs", "rare").select("key", "place", "pairs", "piece", "rare", F.posexplode("rare").alias("rank", "gram"))
+        rarer = F.slice("rare", F.lit(1), F.col("rank")).alias("rarer")
+        return rows.select("key", "place", "pairs", rarer, F.xxhash64("piece", "gram").alias("piece")).checkpoint()
 
     index, probes = posted(own_places(edits)), posted(places(edits))
     # What is near the first line of its list is settled; only other lines are compared with all earlier ones.
-    alike = F.bit_count(F.col("pairs").bitwiseXOR(F.col("other_pairs"))) <= 4 * edits
+    close = alike("pairs", "other_pairs", edits)
     first = index.groupBy("piece").agg(F.min_by("key", "place").alias("other_key"), F.min_by("pairs", "place").alias("other_pairs"))
-    leaders = probes.join(first, "piece").where(alike & (F.col("key") != F.col("other_key"))).select("key", "other_key").distinct().checkpoint()
+    leaders = probes.join(first, "piece").where(close & (F.col("key") != F.col("other_key"))).select("key", "other_key").distinct().checkpoint()
     settled = verified(leaders, held, edits).checkpoint()
 
     def earlier(later: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select("piece", F.col("key").alias("other_key"), F.col("place").alias("other_place"), F.col("pairs").alias("other_pairs"))
-        return join_narrow(later, settled, "key", "left_anti").join(others, "piece").where(alike & (F.col("place") > F.col("other_place"))).select("key", "other_key")
+        others = others.select("piece", *[F.col(c).alias(f"other_{c}") for c in ("key", "place", "pairs", "rarer")])
+        # Lines with several rare pieces in common meet in the rarest.
+        first_meeting = ~F.arrays_overlap("rarer", "other_rarer")
+        met = join_narrow(later, settled, "key", "left_anti").join(others, "piece")
+        return met.where((F.col("place") > F.col("other_place")) & close & first_meeting).select("key", "other_key")
 
     return settled.union(verified(earlier(index, probes).union(earlier(probes, index)).distinct().checkpoint(), held, edits))
 
