@@ -214,7 +214,7 @@ def find_items(
             items = sent.value
             for batch in batches:
                 texts, ids = ragged.as_text(batch["text"]), batch["id"].to_numpy()
-                for piece in ragged.slices(texts):
+                for piece in ragged.slices(texts, ragged.FEW_CHARACTERS):
                     words, begins = text_words(texts[piece])
                     found = []
                     for (text, item), score in items.retrieve(words, begins, least_score).items() if len(words) else ():

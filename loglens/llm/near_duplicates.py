@@ -87,7 +87,7 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
     def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = ragged.as_text(batch["text"])
-            for part in ragged.slices(texts):
+            for part in ragged.slices(texts, ragged.FEW_CHARACTERS):
                 sets = shingle_sets(texts[part], words)
                 content, keys = np.full((2, len(sets)), None, object)
                 full = [i for i, s in enumerate(sets) if len(s)]
@@ -172,7 +172,7 @@ def find_links(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for part in ragged.slices(held := ragged.as_text(batch["text"])):
+            for part in ragged.slices(held := ragged.as_text(batch["text"]), ragged.FEW_CHARACTERS):
                 yield pd.DataFrame({"id": batch["id"].iloc[part], "shingles": [s.tobytes() for s in shingle_sets(held[part], words)]})
 
     sets = join_narrow(texts, ids, "id", "left_semi").mapInPandas(full_sets, "id long, shingles binary")

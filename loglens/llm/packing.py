@@ -16,6 +16,8 @@ from loglens.llm import bpe, ragged, resources
 CHUNK_TOKENS = 8_000_000
 #: Windows with at most this share left open are padded; the content of emptier ones is packed again.
 PADDED_SHARE = 1 / 128
+#: Pieces that leave a task at once: at most 4 MB of ids with windows of 4096 tokens.
+PIECES = 256
 
 
 class OpenWindows:
@@ -110,6 +112,26 @@ def place(doc_sizes: np.ndarray, window: int) -> np.ndarray:
     return np.concatenate(rows).astype(np.int64)
 
 
+def pieces_of(keys: list, ids: list[np.ndarray], sizes: list[np.ndarray], window: int) -> Iterator[pd.DataFrame]:
+    """The pieces of packed documents, ``PIECES`` at a time, in sequences numbered from 0.
+
+    ``ids`` are arrays of the ids of several documents each, ``sizes`` the
+    numbers of ids of these documents.  Pieces are cut from the arrays, so the
+    ids are never copied as a whole.
+    """
+    array = np.repeat(np.arange(len(sizes)), [len(s) for s in sizes])
+    doc_begins = np.concatenate([np.cumsum(s) - s for s in sizes])
+    doc_sizes, doc_keys = np.concatenate(sizes), pd.Series(keys, dtype=object).to_numpy()
+    pieces = place(doc_sizes, window)
+    for i in range(0, len(pieces), PIECES):
+        doc, start, length, sequence, offset = pieces[i : i + PIECES].T
+        cuts = zip(array[doc].tolist(), (doc_begins[doc] + start).tolist(), length.tolist())
+        yield pd.DataFrame({
+            "id": doc_keys[doc], "start": start, "length": length, "doc_tokens": doc_sizes[doc],
+            "sequence_id": sequence, "offset": offset, "token_ids": [ids[k][a : a + n].tobytes() for k, a, n in cuts],
+        })
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -140,33 +162,28 @@ def pack_documents(
         sizes: list[np.ndarray] = []
         held = 0
 
-        def emit() -> pd.DataFrame:
+        def emit() -> Iterator[pd.DataFrame]:
             nonlocal sequence, held
-            tokens, doc_sizes = np.concatenate(ids), np.concatenate(sizes)
-            doc_begins = np.cumsum(doc_sizes) - doc_sizes
-            doc, start, length, seq, offset = place(doc_sizes, window).T
-            at = doc_begins[doc] + start
-            out = pd.DataFrame({
-                "id": pd.Series(keys, dtype=object).to_numpy()[doc], "start": start, "length": length, "doc_tokens": doc_sizes[doc],
-                "sequence_id": seq + sequence, "offset": offset, "token_ids": [tokens[a : a + n].tobytes() for a, n in zip(at.tolist(), length.tolist())],
-            })
-            sequence += int(seq.max()) + 1
+            last = 0
+            for frame in pieces_of(keys, ids, sizes, window):
+                last = max(last, int(frame["sequence_id"].max()))
+                yield frame.assign(sequence_id=frame["sequence_id"] + sequence)
+            sequence += last + 1
             keys.clear(), ids.clear(), sizes.clear()
             held = 0
-            return out
 
         for batch in batches:
             texts = ragged.as_text(batch["text"])
-            for part in ragged.slices(texts):
+            for part in ragged.slices(texts, ragged.FEW_CHARACTERS):
                 tokens, counts = encoder.encode(texts[part])
                 ids.append(np.insert(tokens, np.cumsum(counts), end_id).astype("<u4"))
                 sizes.append(counts + 1)
                 keys += batch["id"].iloc[part].tolist()
                 held += len(ids[-1])
                 if held >= CHUNK_TOKENS:
-                    yield emit()
+                    yield from emit()
         if held:
-            yield emit()
+            yield from emit()
 
     schema = f"id {key}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -18,6 +18,8 @@ import numpy as np
 SPACE, LETTER, NUMBER, OTHER, MARKER = range(5)
 #: Codes from here on stand for whole marker strings, not for characters.
 FIRST_MARKER = sys.maxunicode + 1
+#: Characters to work on at once where memory counts: each takes up to a hundred bytes, and workers keep most of what they once had.
+FEW_CHARACTERS = 250_000
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 _BASE = 0x9E3779B97F4A7C15

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loglens.llm import bpe
-from loglens.llm.packing import pack_documents, place
+from loglens.llm.packing import pack_documents, pieces_of, place
 from loglens.llm.token_counts import count_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -80,6 +81,16 @@ def test_pack_documents_keeps_every_token_once(table, library):
     assert pack_documents(table([], "doc_id long, text string"), PATH).count() == 0
 
 
+def test_packing_never_copies_all_ids_at_once():
+    sizes = [np.full(500, 1000) for _ in range(8)]
+    ids = [np.arange(500_000, dtype="<u4") for _ in sizes]
+    tracemalloc.start()
+    packed = sum(len(b) for frame in pieces_of(list(range(4000)), ids, sizes, 4096) for b in frame["token_ids"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert packed == sum(a.nbytes for a in ids) and peak < packed / 2
+
+
 def test_crc_of_ids_is_that_of_little_endian_integers(spark, table):
     from pyspark.sql import functions as F
 
