@@ -117,6 +117,27 @@ def test_a_merge_reads_no_stored_text(spark, merged):
     assert "copy_hash" in schema and "message" not in schema and "line:" not in schema
 
 
+def test_a_merge_shuffles_texts_once(spark, merged, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ingest, "commit", lambda df, *args, **kwargs: plans.append(plan(df)))
+    monkeypatch.setattr(ingest, "SLICE_BYTES", 500)
+    ingest.merge_lines(spark, spark.createDataFrame(lines(1, 30, 50), SCHEMA), merged)
+    assert plans[0].count("REPARTITION_BY_COL") == 1 and "rebalance" not in plans[0].lower()
+    above = plans[0].split("REPARTITION_BY_COL")[0]
+    assert above.count("Exchange") == 1 and "Join" not in above
+
+
+def test_days_cut_into_slices_keep_every_line_once(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "SLICE_BYTES", 500)
+    root = fresh_dir()
+    for first in (0, 30):
+        rows = lines(1, first, 50) + lines(1, first, 50, "ERROR", NOON + dt.timedelta(hours=1)) + lines(None, first, 3)
+        ingest.merge_lines(spark, spark.createDataFrame(rows, SCHEMA), root)
+    found = ingest.read_parsed(spark, root).collect()
+    assert len(found) == 86 and {r.level for r in found} == {"INFO"}
+    assert len({(r.file_path, r.line_no) for r in found}) == 86
+
+
 def test_copies_compete_as_they_were_shipped(spark):
     # Shipped at the same time: the text with a tab comes first, though without its carriage return the other is shorter.
     text = "10:00:00.000 [t] INFO  lg - x"
